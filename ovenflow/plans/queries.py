@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenflow.plans import reports
+from ovenflow.plans import analytics, audits, reports
 from ovenflow.plans.layers import BatchLayers
 
 
@@ -114,3 +114,115 @@ def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-empty reviews with date parts and a sentiment label."""
     return _layers(spark, source_dir).reviews
+
+
+# reviews scored by a model of the user's own
+
+def silver_reviews_with_model(spark: SparkSession, source_dir: str, model=None) -> DataFrame:
+    """Scored reviews labelled by a user-supplied pandas model instead of the default.
+
+    Without ``model`` the example :class:`EmojiAwareModel` is used.
+    """
+    from ovenflow.plans.custom_scoring import EmojiAwareModel
+
+    return BatchLayers.over(spark, source_dir, scorer=model or EmojiAwareModel()).reviews
+
+
+# analytics
+
+def country_spelling_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.country_spellings(layers.raw("sales_franchises"), layers.raw("sales_customers"))
+
+
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_weekday(_layers(spark, source_dir).transactions)
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.revenue_by_month(_layers(spark, source_dir).transactions)
+
+
+def franchise_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.franchise_product_mix(_layers(spark, source_dir).transactions)
+
+
+def payment_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_mix_by_country(_layers(spark, source_dir).transactions)
+
+
+def customer_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_country_revenue(_layers(spark, source_dir).transactions)
+
+
+def cross_border_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cross_border_sales(_layers(spark, source_dir).transactions)
+
+
+def unmatched_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.unmatched_references(layers.transactions, layers.franchises, layers.customers)
+
+
+def duplicate_sale_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.duplicate_sale_ids(_layers(spark, source_dir).raw("sales_transactions"))
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.duplicate_dimension_keys(
+        layers.raw("sales_franchises"), layers.raw("sales_customers"), layers.raw("sales_transactions")
+    )
+
+
+def price_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_total_mismatch(_layers(spark, source_dir).transactions)
+
+
+def coordinate_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.coordinate_issues(_layers(spark, source_dir).franchises)
+
+
+def review_text_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_text_profile(_layers(spark, source_dir).raw("media_customer_reviews"))
+
+
+def monthly_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_sentiment(_layers(spark, source_dir).reviews)
+
+
+def sentiment_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.sentiment_vs_revenue(layers.franchise_scorecard, layers.franchise_sentiment)
+
+
+def supplier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = _layers(spark, source_dir)
+    return analytics.supplier_revenue(layers.transactions, layers.franchises, layers.raw("sales_suppliers"))
+
+
+def approx_customers_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_customers_by_franchise(_layers(spark, source_dir).transactions)
+
+
+def approx_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_customers_by_day(_layers(spark, source_dir).transactions)
+
+
+def approx_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_ticket_quantiles(_layers(spark, source_dir).transactions)
+
+
+# quality and audits over batch layers
+
+def rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass and fail counts of all fifteen silver rules, computed in batch."""
+    return audits.rule_metrics(_layers(spark, source_dir))
+
+
+def kept_dropped_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.kept_dropped_balance(_layers(spark, source_dir))
+
+
+def sentiment_bucket_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.sentiment_buckets(_layers(spark, source_dir).franchise_sentiment)

@@ -41,8 +41,6 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
         "daily_sales_by_franchise", "sales_by_product", "franchise_performance",
         "sales_by_country", "top_customers",
     ),
-    "kept_dropped_balance": ("silver_transactions",),
-    "rule_metrics": ("silver_transactions",),
 }
 
 
