@@ -84,7 +84,14 @@ def shared_scratch_root(spark: SparkSession) -> str:
 def fresh_target(spark: SparkSession, label: str) -> Target:
     """A new, empty environment under the shared checkpoint folder."""
     tag = uuid.uuid4().hex[:10]
-    return Target(root=f"{shared_scratch_root(spark)}/ovenflow-{label}-{tag}", prefix=f"{label}_{tag}_")
+    target = Target(root=f"{shared_scratch_root(spark)}/ovenflow-{label}-{tag}", prefix=f"{label}_{tag}_")
+    init_registry(spark, target)
+    return target
+
+
+def init_registry(spark: SparkSession, target: Target) -> None:
+    """Create the (empty) registry of a new environment."""
+    spark.createDataFrame([], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(target.registry)
 
 
 def new_run_id() -> str:

@@ -204,9 +204,13 @@ def refresh(
     rebuild_from_scratch: Iterable[TableKey] = (),
     scorer=None,
     max_files_per_trigger: int | None = None,
+    bronze_only: bool = False,
 ) -> DataFrame:
     """Run one refresh; returns (layer, table_name, rows_written) for all fifteen tables.
 
+    With ``bronze_only`` the run stops after ingesting the sources into bronze and
+    returns the five bronze rows.
+
     ``rebuild_from_scratch`` lists streaming tables to empty and replay from their
     whole input (their downstream streaming tables are included automatically).
     Only one refresh of a target runs at a time in this process; schedule runs so
@@ -216,14 +220,16 @@ def refresh(
     if not lock.acquire(blocking=False):
         raise RuntimeError(f"a refresh of {target.root} is already running")
     try:
-        stats = _run(spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger)
+        stats = _run(
+            spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger, bronze_only
+        )
     finally:
         lock.release()
-    rows = [(layer, name, int(stats[(layer, name)].rows_written)) for layer, name in ALL_TABLES]
+    rows = [(layer, name, int(stats[(layer, name)].rows_written)) for layer, name in ALL_TABLES if (layer, name) in stats]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")
 
 
-def _run(spark, sources, target, rebuild_keys, scorer, max_files) -> dict[TableKey, WriteStats]:
+def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -> dict[TableKey, WriteStats]:
     run_id = new_run_id()
     entries = current_entries(spark, target)
     fresh = _with_downstream(k for k in rebuild_keys if k in STREAMING_TABLES)
@@ -279,6 +285,8 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files) -> dict[TableK
             )
         )
     finish(bronze_keys, started)
+    if bronze_only:
+        return stats
 
     def bronze_stream(name: str) -> DataFrame:
         e = stream_entry(("bronze", name))
