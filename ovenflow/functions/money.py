@@ -25,37 +25,38 @@ def _cents(amount: Column) -> Column:
 
 
 def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half away from zero; both whole, denominator > 0.
+    """numerator / denominator rounded half up, for whole numerator >= 0 and denominator > 0.
 
-    Uses ``pmod`` so that the only division performed is an exact one.
+    The quotient and remainder come from ``pmod`` and one exact division, and the
+    quotient is raised by one when twice the remainder reaches the denominator.
     """
     num = numerator.cast(_WHOLE)
     den = denominator.cast(_WHOLE)
-    shifted = (F.abs(num) * 2 + den).cast(_WHOLE)
-    twice = (den * 2).cast(_WHOLE)
-    whole = ((shifted - F.pmod(shifted, twice)) / twice).cast(_WHOLE)
-    return F.when(num < 0, -whole).otherwise(whole)
+    rem = F.pmod(num, den)
+    whole = ((num - rem) / den).cast(_WHOLE)
+    return whole + F.when(rem * 2 >= den, F.lit(1)).otherwise(F.lit(0))
 
 
 def mean_amount(total: Column, count: Column) -> Column:
     """Exact mean of 2-place amounts, rounded half-up to 6 places and then to 2.
 
     ``total`` is the exact decimal sum and ``count`` the number of summed values.
-    Result decimal(11,2); null when count is 0.
+    Dividing decimal(38,2) by decimal(38,0) gives Spark's decimal(38,6) result,
+    rounded half-up once from the exact quotient. Result decimal(11,2); null when
+    count is 0.
     """
-    micros = _half_up_quotient(_cents(total) * 10000, count)
-    cents = _half_up_quotient(micros, F.lit(10000))
-    return F.when(count > 0, (cents / 100).cast("decimal(11,2)"))
+    mean6 = total.cast("decimal(38,2)") / count.cast(_WHOLE)
+    return F.when(count > 0, F.round(mean6, 2).cast("decimal(11,2)"))
 
 
 def ratio_amount(total: Column, count: Column, result_type: str = "decimal(31,2)") -> Column:
-    """total / count rounded half-up to 2 places, e.g. revenue per order."""
+    """total / count rounded half-up to 2 places, e.g. revenue per order (total >= 0)."""
     cents = _half_up_quotient(_cents(total), count)
     return F.when(count > 0, (cents / 100).cast(result_type))
 
 
 def percent_of(part: Column, whole: Column, result_type: str = "decimal(27,2)") -> Column:
-    """100 * part / whole for 2-place amounts, rounded half-up to 2 places.
+    """100 * part / whole for 2-place amounts >= 0, rounded half-up to 2 places.
 
     Null when whole is null or not positive.
     """
