@@ -276,3 +276,11 @@ def approx_ticket_quantiles(tx: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def sales_by_day(tx: DataFrame) -> DataFrame:
+    """Orders and revenue per sale date, the null date included."""
+    return tx.groupBy(F.col("transaction_date").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
+    )
