@@ -13,7 +13,9 @@ checkpoint together, so old progress can never skip new rows.
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -96,6 +98,8 @@ CLUSTERING: dict[TableKey, tuple[tuple[str, ...], tuple[str, ...]]] = {
     ("gold", "daily_sales_by_franchise"): (gold.DAILY_CLUSTER_KEYS, gold.DAILY_CLUSTER_TIEBREAK),
 }
 
+log = logging.getLogger(__name__)
+
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
@@ -270,6 +274,14 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
         for k, e in zip(keys, new):
             publish(spark, target, k[0], k[1], e["location"], table_schema(spark, k), COMMENTS[k])
 
+    clock = time.perf_counter()
+
+    def stage_done(label: str) -> None:
+        nonlocal clock
+        now = time.perf_counter()
+        log.info("refresh %s: %s took %.1f s", run_id, label, now - clock)
+        clock = now
+
     # 1. bronze: five independent streams run side by side
     bronze_keys = [("bronze", n) for n in BRONZE_TABLES]
     started = []
@@ -285,6 +297,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
             )
         )
     finish(bronze_keys, started)
+    stage_done("bronze")
     if bronze_only:
         return stats
 
@@ -308,6 +321,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
             )
         )
     finish(dim_keys, started)
+    stage_done("silver dimensions")
 
     # 3. the sales fact, joined to the dimensions as stored right now
     key = ("silver", "transactions")
@@ -325,6 +339,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
         )
     ]
     finish([key], started)
+    stage_done("silver transactions")
 
     # 4. rebuilt results: sales marts first, then scoring and the sentiment mart
     def rebuild_table(key: TableKey, df: DataFrame, rules=()) -> None:
@@ -340,6 +355,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
                  "checkpoint": None, "metrics": metrics, "generation": 0, "run_id": run_id}
         record_entries(spark, target, [entry])
         publish(spark, target, layer, name, location, table_schema(spark, key), COMMENTS[key])
+        stage_done(f"{layer}.{name}")
 
     tx = stored(("silver", "transactions"))
     rebuild_table(("gold", "daily_sales_by_franchise"), gold.daily_sales(tx))
