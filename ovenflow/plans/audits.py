@@ -127,6 +127,9 @@ def card_number_exclusion(
     with the distinct raw card numbers, so the check is one shuffle join per table.
     """
     cards = raw_sales.select(F.col("cardNumber").alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    # Only strings as long as some card number can equal one; the set of lengths is
+    # tiny, so it is collected and used to drop almost every value before the join.
+    lengths = [r[0] for r in cards.select(F.length("_value")).distinct().collect()]
     frames = []
     for (layer, name), df in tables.items():
         if layer == "bronze":
@@ -134,9 +137,10 @@ def card_number_exclusion(
         card_columns = sum(1 for c in df.columns if c.lower().replace("_", "") == "cardnumber")
         strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
         if strings:
+            candidates = [F.when(F.length(c).isin(lengths), F.col(c)) for c in strings]
             values = df.select(
                 F.monotonically_increasing_id().alias("_row"),
-                F.explode(F.array(*[F.col(c) for c in strings])).alias("_value"),
+                F.explode(F.array(*candidates)).alias("_value"),
             ).where(F.col("_value").isNotNull())
             hits = values.join(cards, "_value", "left_semi").agg(
                 F.count_distinct("_row").cast("bigint").alias("card_values")

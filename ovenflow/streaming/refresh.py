@@ -17,6 +17,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,10 @@ CLUSTERING: dict[TableKey, tuple[tuple[str, ...], tuple[str, ...]]] = {
 
 log = logging.getLogger(__name__)
 
+# Files per micro-batch when draining a backlog: bounds the size of one batch job
+# (about 1 TB with 100 MB files) so a failure replays one slice, not everything.
+DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
+
 _locks: dict[str, threading.Lock] = {}
 _locks_guard = threading.Lock()
 
@@ -113,8 +118,17 @@ def bronze_schema(name: str) -> StructType:
     return StructType(list(SOURCE_SCHEMAS[SOURCE_OF_BRONZE[name]].fields) + _LINEAGE)
 
 
+_schemas: dict[TableKey, StructType] = {}
+
+
 def table_schema(spark: SparkSession, key: TableKey) -> StructType:
-    """Schema of a stored table, derived from the layer functions on empty input."""
+    """Schema of a stored table, derived once from the layer functions on empty input."""
+    if key not in _schemas:
+        _schemas[key] = _derive_schema(spark, key)
+    return _schemas[key]
+
+
+def _derive_schema(spark: SparkSession, key: TableKey) -> StructType:
     layer, name = key
     if layer == "bronze":
         return bronze_schema(name)
@@ -207,7 +221,7 @@ def refresh(
     *,
     rebuild_from_scratch: Iterable[TableKey] = (),
     scorer=None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     bronze_only: bool = False,
 ) -> DataFrame:
     """Run one refresh; returns (layer, table_name, rows_written) for all fifteen tables.
@@ -342,7 +356,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
     stage_done("silver transactions")
 
     # 4. rebuilt results: sales marts first, then scoring and the sentiment mart
-    def rebuild_table(key: TableKey, df: DataFrame, rules=()) -> None:
+    def write_rebuilt(key: TableKey, df: DataFrame, rules=()) -> dict:
         layer, name = key
         location = f"{target.table_root(layer, name)}/run-{run_id}"
         metrics = target.metrics(layer, name, f"run-{run_id}")
@@ -351,26 +365,39 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
             spark, df, location=location, metrics_location=metrics, table_name=name,
             rules=rules, cluster_keys=keys, tiebreak=tiebreak,
         )
-        entry = {"layer": layer, "table_name": name, "kind": "rebuilt", "location": location,
-                 "checkpoint": None, "metrics": metrics, "generation": 0, "run_id": run_id}
-        record_entries(spark, target, [entry])
-        publish(spark, target, layer, name, location, table_schema(spark, key), COMMENTS[key])
-        stage_done(f"{layer}.{name}")
+        return {"layer": layer, "table_name": name, "kind": "rebuilt", "location": location,
+                "checkpoint": None, "metrics": metrics, "generation": 0, "run_id": run_id}
+
+    def swap_in(entries_written: list[dict]) -> None:
+        record_entries(spark, target, entries_written)
+        for e in entries_written:
+            key = (e["layer"], e["table_name"])
+            publish(spark, target, key[0], key[1], e["location"], table_schema(spark, key), COMMENTS[key])
 
+    # The five sales marts are independent reads of silver, submitted as concurrent jobs.
     tx = stored(("silver", "transactions"))
-    rebuild_table(("gold", "daily_sales_by_franchise"), gold.daily_sales(tx))
-    rebuild_table(("gold", "sales_by_product"), gold.product_sales(tx))
-    rebuild_table(("gold", "franchise_performance"), gold.franchise_scorecard(tx))
-    rebuild_table(("gold", "sales_by_country"), gold.country_sales(tx))
-    rebuild_table(("gold", "top_customers"), gold.customer_value(tx))
+    marts = {
+        ("gold", "daily_sales_by_franchise"): gold.daily_sales(tx),
+        ("gold", "sales_by_product"): gold.product_sales(tx),
+        ("gold", "franchise_performance"): gold.franchise_scorecard(tx),
+        ("gold", "sales_by_country"): gold.country_sales(tx),
+        ("gold", "top_customers"): gold.customer_value(tx),
+    }
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        futures = [pool.submit(write_rebuilt, key, df) for key, df in marts.items()]
+        written = [f.result() for f in futures]
+    swap_in(written)
+    stage_done("sales marts")
 
     reviews_key = ("silver", "reviews_sentiment")
     reviews = silver.project_reviews(stored(("bronze", "reviews")), scorer)
-    rebuild_table(reviews_key, reviews, RULES_BY_TABLE["reviews_sentiment"])
+    swap_in([write_rebuilt(reviews_key, reviews, RULES_BY_TABLE["reviews_sentiment"])])
+    stage_done("reviews scoring")
     scored = read_stored(
         spark, f"{target.table_root(*reviews_key)}/run-{run_id}", table_schema(spark, reviews_key)
     )
-    rebuild_table(("gold", "sentiment_by_franchise"), gold.franchise_sentiment(scored, stored(("silver", "franchises"))))
+    swap_in([write_rebuilt(("gold", "sentiment_by_franchise"), gold.franchise_sentiment(scored, stored(("silver", "franchises"))))])
+    stage_done("sentiment mart")
     return stats
 
 
