@@ -284,3 +284,54 @@ def sales_by_day(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
     )
+
+
+def hourly_sales_profile(tx: DataFrame) -> DataFrame:
+    """Orders, units, revenue and average ticket per UTC hour of the day.
+
+    Staffing and baking plans follow the daily rhythm of orders; the hour is taken
+    from the sale instant in UTC, independent of the session time zone.
+    """
+    micros = F.unix_micros("transaction_ts")
+    hour = F.pmod(micros, F.lit(86_400_000_000)) / F.lit(3_600_000_000)
+    grouped = tx.groupBy(F.floor(hour).cast("int").alias("hour_utc")).agg(*sales_aggregates())
+    return with_avg_ticket(grouped).select(
+        "hour_utc", "total_orders", "total_units", "total_revenue", "avg_ticket"
+    )
+
+
+def product_monthly_prices(tx: DataFrame) -> DataFrame:
+    """Per product and month: orders, units, revenue and the range of list prices.
+
+    A product whose price changed within the data shows a new price band from the
+    month of the change; seasonal products only appear in the months they sell.
+    """
+    return tx.groupBy("product", F.col("transaction_year_month").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+        distinct_count("unit_price").alias("distinct_unit_prices"),
+    )
+
+
+def repeat_customers_by_franchise(tx: DataFrame) -> DataFrame:
+    """Per franchise: buying customers, those who bought there more than once, and their percent.
+
+    Orders are first counted per (franchise, customer) with map-side combining, so a
+    catering account with thousands of orders reaches the second step as one row.
+    """
+    per_pair = (
+        tx.where(F.col("customer_id").isNotNull())
+        .groupBy("franchise_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    counts = per_pair.groupBy("franchise_id").agg(
+        F.count(F.lit(1)).alias("buying_customers"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
+    )
+    return counts.select(
+        "franchise_id", "buying_customers", "repeat_customers",
+        count_percent(F.col("repeat_customers"), F.col("buying_customers")).alias("repeat_pct"),
+    )

@@ -226,3 +226,15 @@ def kept_dropped_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sentiment_bucket_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.sentiment_buckets(_layers(spark, source_dir).franchise_sentiment)
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_sales_profile(_layers(spark, source_dir).transactions)
+
+
+def product_monthly_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_monthly_prices(_layers(spark, source_dir).transactions)
+
+
+def repeat_customers_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_customers_by_franchise(_layers(spark, source_dir).transactions)

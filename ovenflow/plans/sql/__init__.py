@@ -37,6 +37,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "price_total_mismatch": ("silver_transactions",),
     "franchise_coordinate_issues": ("silver_franchises",),
     "supplier_franchise_revenue": ("silver_transactions",),
+    "hourly_sales_profile": ("silver_transactions",),
+    "product_monthly_prices": ("silver_transactions",),
+    "repeat_customers_by_franchise": ("silver_transactions",),
     "revenue_reconciliation": (
         "daily_sales_by_franchise", "sales_by_product", "franchise_performance",
         "sales_by_country", "top_customers",

@@ -20,6 +20,9 @@ BAG_CASES = [
     (queries.coordinate_issues, "franchise_coordinate_issues"),
     (queries.review_text_profile, "review_text_profile"),
     (queries.supplier_revenue, "supplier_franchise_revenue"),
+    (queries.hourly_sales_profile, "hourly_sales_profile"),
+    (queries.product_monthly_prices, "product_monthly_prices"),
+    (queries.repeat_customers_by_franchise, "repeat_customers_by_franchise"),
 ]
 
 
