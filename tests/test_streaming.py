@@ -154,3 +154,30 @@ def test_two_environments_do_not_share_tables(spark, sf0001):
     refresh(spark, sources_in(sf0001), dev, bronze_only=True)
     assert spark.catalog.tableExists("dev_bronze.transactions")
     assert not spark.catalog.tableExists("prod_bronze.transactions")
+
+
+def test_increments_give_the_same_tables_and_counts_as_one_batch(spark, sf0001):
+    """Sales delivered in three parts, a refresh after each: nothing lost, nothing doubled."""
+    folder = tempfile.mkdtemp(prefix="ovenflow-increments-")
+    source = sources_in(sf0001)
+    for name in SOURCE_TABLES:
+        if name != "sales_transactions":
+            source.read(spark, name).write.parquet(f"{folder}/{name}.parquet")
+    sales = source.read(spark, "sales_transactions").withColumn("_part", F.pmod(F.xxhash64("transactionID", "dateTime"), F.lit(3)))
+    target = fresh_target(spark, "increments")
+    for part in range(3):
+        sales.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(f"{folder}/sales_transactions.parquet")
+        refresh(spark, sources_in(folder), target)
+    refresh(spark, sources_in(folder), target)
+
+    stored = StoredTables.of(spark, target)
+    batch = BatchLayers.over(spark, sf0001)
+    cols = [c for c in batch.transactions.columns if c != "_ingested_at"]
+    assert_same_bag(rows_of_spark(stored.read(("silver", "transactions")), cols), rows_of_spark(batch.transactions, cols))
+    expected = {(r.rule, r.passed, r.failed) for r in measure(batch.projected_transactions, RULES_BY_TABLE["transactions"]).collect()}
+    recorded = (
+        stored.metrics(("silver", "transactions")).where(F.col("rule").isNotNull())
+        .groupBy("rule").agg(F.sum("passed").alias("p"), F.sum("failed").alias("f")).collect()
+    )
+    assert {(r.rule, r.p, r.f) for r in recorded} == expected
+    assert stored.metrics(("silver", "transactions")).select("batch").distinct().count() == 3
