@@ -48,3 +48,61 @@ def test_clustered_files_hold_disjoint_key_ranges(spark, sf001):
         )
         for before, after in zip(per_file, per_file[1:]):
             assert before.hi <= after.lo, (key, before, after)
+
+
+def test_hot_franchise_is_split_across_tasks(spark):
+    """One franchise holds a third of the sales; the enrichment join splits its partition."""
+    from ovenflow.plans import silver
+    from ovenflow.plans.bronze import with_lineage
+
+    n = 300_000
+    # Made-up sales, franchises and customers for the test.
+    sales = spark.range(n).select(
+        F.col("id").alias("transactionID"), (F.col("id") % 5000).alias("customerID"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("bigint").alias("franchiseID"),
+        F.timestamp_seconds(F.lit(1714550400) + F.col("id")).alias("dateTime"), F.lit("Bun").alias("product"),
+        F.lit(1).cast("bigint").alias("quantity"), F.lit(2.5).alias("unitPrice"), F.lit(2.5).alias("totalPrice"),
+        F.lit("visa").alias("paymentMethod"), F.lit(None).cast("string").alias("cardNumber"),
+    )
+    franchises = spark.range(1, 1000).select(
+        F.col("id").alias("franchiseID"), F.lit(1).cast("bigint").alias("supplierID"),
+        F.concat(F.lit("F"), F.col("id")).alias("name"), F.lit("c").alias("city"), F.lit("d").alias("district"),
+        F.lit("0").alias("zipcode"), F.lit("US").alias("country"), F.lit("M").alias("size"),
+        F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"),
+    )
+    customers = spark.range(5000).select(
+        F.col("id").alias("customerID"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name"),
+        F.lit("a@b").alias("email_address"), F.lit("1").alias("phone_number"), F.lit("x").alias("address"),
+        F.lit("c").alias("city"), F.lit("s").alias("state"), F.lit("USA").alias("country"),
+        F.lit("NA").alias("continent"), F.lit(1).cast("bigint").alias("postal_zip_code"), F.lit("F").alias("gender"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tx = silver.enrich_transactions(
+            with_lineage(sales, "test.sales"),
+            silver.conform_franchises(with_lineage(franchises, "test.franchises")),
+            silver.conform_customers(with_lineage(customers, "test.customers")),
+        ).select("franchise_id", "franchise_name", "customer_name")
+        rows = tx.collect()
+        plan = tx._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert len(rows) == n
+    assert sum(1 for r in rows if r.franchise_id == 1 and r.franchise_name == "F1") == n // 3
+    assert all(r.customer_name == "A B" for r in rows)
