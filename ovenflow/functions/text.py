@@ -33,8 +33,3 @@ def standardize_country(col: Column | str, us_aliases: tuple[str, ...] = US_ALIA
         .when(F.upper(trimmed).isin(*us_aliases), F.lit(US_STANDARD))
         .otherwise(title_words(trimmed))
     )
-
-
-def is_blank(col: Column) -> Column:
-    """True for null text or text with no character left after trimming spaces."""
-    return col.isNull() | (F.length(trim_spaces(col)) == 0)

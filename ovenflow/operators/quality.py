@@ -122,19 +122,6 @@ def rule_observations(rules: Sequence[Rule]) -> list[Column]:
     ]
 
 
-RULE_METRICS_SCHEMA = "table_name string, rule string, action string, passed bigint, failed bigint"
-
-
-def rule_metric_rows(rules: Sequence[Rule], observed: dict) -> list[tuple]:
-    """Rows (table_name, rule, action, passed, failed) from one observation."""
-    checked = int(observed.get("rows_checked") or 0)
-    rows = []
-    for r in rules:
-        passed = int(observed.get(f"passed__{r.name}") or 0)
-        rows.append((r.table, r.name, r.action, passed, checked - passed))
-    return rows
-
-
 def measure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Pass and fail counts of ``rules`` over ``df`` in a single aggregation.
 

@@ -7,7 +7,6 @@ customers reach a join as one pre-aggregated row each.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -274,10 +273,6 @@ def approx_ticket_quantiles(tx: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def sales_by_day(tx: DataFrame) -> DataFrame:
     """Orders and revenue per sale date, the null date included."""
     return tx.groupBy(F.col("transaction_date").alias("sale_date")).agg(

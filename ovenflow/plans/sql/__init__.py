@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per result, used to test the Spark queries.
+"""Independent DuckDB SQL, one file per result, used to test the Spark queries.
 
 Each file is a single SELECT over the raw tables (registered as views under their
 own names) and over the results it names in ``DEPENDS_ON``, which are prepended as

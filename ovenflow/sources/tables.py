@@ -162,16 +162,11 @@ def read_stored(spark: SparkSession, location: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location)
 
 
-def read_stored_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Streaming read of a stored streaming table: each new batch folder once."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(location)
-
-
-def clustered(df: DataFrame, keys: tuple[str, ...], tiebreak: tuple[str, ...] = ()) -> DataFrame:
-    """Range-partition on the keys (plus tie-breakers, so a hot key spans several files)
-    and sort each file by the keys, which gives tight per-file min/max statistics."""
-    if not keys:
-        return df
-    return df.repartitionByRange(*[F.col(c) for c in keys + tiebreak]).sortWithinPartitions(
-        *[F.col(c) for c in keys + tiebreak]
-    )
+def read_stored_stream(
+    spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of a stored streaming table: each new file once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(location)

@@ -14,11 +14,12 @@ from ovenflow.operators.quality import ALL_RULES, RULES_BY_TABLE
 from ovenflow.plans import audits
 from ovenflow.sources.raw import sources_in
 from ovenflow.sources.tables import Target, fresh_target
-from ovenflow.streaming.daily import update_daily_sales
+from ovenflow.plans.gold import MEASURE_COLUMNS
+from ovenflow.sources.tables import read_stored
+from ovenflow.streaming.daily import GROUP_COLUMNS, update_daily_sales
 from ovenflow.streaming.refresh import (
     ALL_TABLES,
     CLUSTERING,
-    COMMENTS,
     STREAMING_TABLES,
     StoredTables,
     refresh,
@@ -210,10 +211,6 @@ def streamed_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     target, stored = _refreshed(spark, source_dir, "daily")
     key = ("silver", "transactions")
     location = update_daily_sales(spark, target, stored.location(key), table_schema(spark, key))
-    from ovenflow.streaming.daily import GROUP_COLUMNS
-    from ovenflow.plans.gold import MEASURE_COLUMNS
-    from ovenflow.sources.tables import read_stored
-
     schema = table_schema(spark, ("gold", "daily_sales_by_franchise"))
     return read_stored(spark, location, schema).select(*GROUP_COLUMNS, *MEASURE_COLUMNS)
 

@@ -38,7 +38,7 @@ from ovenflow.sources.tables import (
     read_stored_stream,
     record_entries,
 )
-from ovenflow.streaming.writer import WriteStats, append_stream, rebuild
+from ovenflow.streaming.writer import METRICS_SCHEMA, WriteStats, append_stream, rebuild
 
 TableKey = tuple[str, str]
 
@@ -179,8 +179,6 @@ class StoredTables:
 
     def metrics(self, key: TableKey) -> DataFrame:
         """Recorded rule counts of the table's current generation or run."""
-        from ovenflow.streaming.writer import METRICS_SCHEMA
-
         return read_stored(self.spark, self.entries[key]["metrics"], _schema_of(self.spark, METRICS_SCHEMA))
 
 
@@ -317,7 +315,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
 
     def bronze_stream(name: str) -> DataFrame:
         e = stream_entry(("bronze", name))
-        return read_stored_stream(spark, e["location"], bronze_schema(name))
+        return read_stored_stream(spark, e["location"], bronze_schema(name), max_files)
 
     def stored(key: TableKey) -> DataFrame:
         return read_stored(spark, stream_entry(key)["location"], table_schema(spark, key))

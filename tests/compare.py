@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB reference queries."""
+"""Helpers that compare Spark results with independent DuckDB queries."""
 
 from __future__ import annotations
 

@@ -181,3 +181,21 @@ def test_increments_give_the_same_tables_and_counts_as_one_batch(spark, sf0001):
     )
     assert {(r.rule, r.p, r.f) for r in recorded} == expected
     assert stored.metrics(("silver", "transactions")).select("batch").distinct().count() == 3
+
+
+def test_audits_hold_on_batch_and_stored_tables(refreshed, spark, sf0001):
+    from ovenflow.plans import audits
+
+    target, _ = refreshed
+    raw_sales = sources_in(sf0001).read(spark, "sales_transactions")
+    for tables in (audits.batch_tables(BatchLayers.over(spark, sf0001)), StoredTables.of(spark, target).all()):
+        assert all(r.ok for r in audits.revenue_reconciliation(tables).collect())
+        cards = audits.card_number_exclusion(tables, raw_sales).collect()
+        assert len(cards) == 10 and all(r.card_columns == 0 and r.card_values == 0 for r in cards)
+        counts = {(r.layer, r.table_name): r.row_count for r in audits.layer_counts(tables).collect()}
+        assert len(counts) == 15 and min(counts.values()) > 0
+    bronze = StoredTables.of(spark, target).read(("bronze", "transactions"))
+    planted = audits.card_number_exclusion(
+        {("silver", "leak"): bronze.select(F.col("cardNumber").alias("card_number"))}, raw_sales
+    ).first()
+    assert planted.card_columns == 1 and planted.card_values == bronze.where(F.col("cardNumber").isNotNull()).count()
