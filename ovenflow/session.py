@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.files.maxRecordsPerFile": "20000000",
     "spark.sql.session.timeZone": "UTC",
+    # lower/upper/initcap use the JVM's Unicode case mapping; the ICU path costs a
+    # long one-time initialization per executor JVM for the same results on this data.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
