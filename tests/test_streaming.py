@@ -165,9 +165,13 @@ def test_increments_give_the_same_tables_and_counts_as_one_batch(spark, sf0001):
             source.read(spark, name).write.parquet(f"{folder}/{name}.parquet")
     sales = source.read(spark, "sales_transactions").withColumn("_part", F.pmod(F.xxhash64("transactionID", "dateTime"), F.lit(3)))
     target = fresh_target(spark, "increments")
+    daily_location = None
     for part in range(3):
         sales.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(f"{folder}/sales_transactions.parquet")
         refresh(spark, sources_in(folder), target)
+        key = ("silver", "transactions")
+        stored_now = StoredTables.of(spark, target)
+        daily_location = update_daily_sales(spark, target, stored_now.location(key), table_schema(spark, key))
     refresh(spark, sources_in(folder), target)
 
     stored = StoredTables.of(spark, target)
@@ -181,6 +185,8 @@ def test_increments_give_the_same_tables_and_counts_as_one_batch(spark, sf0001):
     )
     assert {(r.rule, r.p, r.f) for r in recorded} == expected
     assert stored.metrics(("silver", "transactions")).select("batch").distinct().count() == 3
+    streamed_daily = spark.read.option("recursiveFileLookup", "true").parquet(daily_location)
+    assert_same_bag(rows_of_spark(streamed_daily, batch.daily_sales.columns), rows_of_spark(batch.daily_sales))
 
 
 def test_audits_hold_on_batch_and_stored_tables(refreshed, spark, sf0001):
@@ -199,3 +205,47 @@ def test_audits_hold_on_batch_and_stored_tables(refreshed, spark, sf0001):
         {("silver", "leak"): bronze.select(F.col("cardNumber").alias("card_number"))}, raw_sales
     ).first()
     assert planted.card_columns == 1 and planted.card_values == bronze.where(F.col("cardNumber").isNotNull()).count()
+
+
+def test_crash_after_write_does_not_duplicate_rows(spark, sf0001, monkeypatch):
+    """A micro-batch that dies after writing its rows is replayed over its own folder."""
+    from ovenflow.streaming import writer
+
+    target = fresh_target(spark, "crash")
+    real_store = writer._store_metrics
+    calls = {"n": 0}
+
+    def failing_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated executor loss after the write")
+        return real_store(*args, **kwargs)
+
+    monkeypatch.setattr(writer, "_store_metrics", failing_once)
+    with pytest.raises(Exception):
+        refresh(spark, sources_in(sf0001), target, bronze_only=True)
+    monkeypatch.setattr(writer, "_store_metrics", real_store)
+    refresh(spark, sources_in(sf0001), target)
+    layers = BatchLayers.over(spark, sf0001)
+    stored = StoredTables.of(spark, target)
+    for name, source in [("transactions", "sales_transactions"), ("franchises", "sales_franchises"),
+                         ("customers", "sales_customers"), ("suppliers", "sales_suppliers"),
+                         ("reviews", "media_customer_reviews")]:
+        assert stored.read(("bronze", name)).count() == layers.raw(source).count(), name
+    assert stored.read(("silver", "transactions")).count() == layers.transactions.count()
+
+
+def test_failing_scorer_leaves_sales_marts_refreshed(spark, sf0001):
+    target = fresh_target(spark, "scorer")
+
+    def broken_model(texts):
+        raise ValueError("model unavailable")
+
+    with pytest.raises(Exception):
+        refresh(spark, sources_in(sf0001), target, scorer=broken_model)
+    entries = StoredTables.of(spark, target).entries
+    for mart in ("daily_sales_by_franchise", "sales_by_product", "franchise_performance",
+                 "sales_by_country", "top_customers"):
+        assert ("gold", mart) in entries, mart
+    assert ("silver", "reviews_sentiment") not in entries
+    assert StoredTables.of(spark, target).read(("gold", "sales_by_product")).count() > 0
