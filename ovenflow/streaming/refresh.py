@@ -32,6 +32,7 @@ from ovenflow.sources.schemas import SOURCE_SCHEMAS
 from ovenflow.sources.tables import (
     Target,
     current_entries,
+    init_registry,
     new_run_id,
     publish,
     read_stored,
@@ -248,6 +249,8 @@ def refresh(
 def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -> dict[TableKey, WriteStats]:
     run_id = new_run_id()
     entries = current_entries(spark, target)
+    if not entries:
+        init_registry(spark, target)
     fresh = _with_downstream(k for k in rebuild_keys if k in STREAMING_TABLES)
     generations: dict[TableKey, int] = {}
     for key in STREAMING_TABLES:
