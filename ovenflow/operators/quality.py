@@ -152,3 +152,22 @@ def balance(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
         (F.col("rows_checked") - F.col("rows_dropped")).cast("bigint").alias("rows_kept"),
         F.col("rows_dropped").cast("bigint"),
     )
+
+
+def drop_reasons(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
+    """Rows removed by the drop rules, per combination of failed rules.
+
+    One row per distinct set of failed drop rules: table_name, failed_rules (rule
+    names joined by ',' in rule order) and row_count. The counts add up to the
+    table's dropped rows, so the quarantine is accounted for exactly.
+    """
+    drops = drop_rules(rules)
+    if not drops:
+        return df.sparkSession.createDataFrame([], "table_name string, failed_rules string, row_count bigint")
+    failed = F.concat_ws(",", *[F.when(~r.passes(), F.lit(r.name)) for r in drops])
+    return (
+        df.where(~passes_drop_rules(rules))
+        .groupBy(failed.alias("failed_rules"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table).alias("table_name"), "failed_rules", "row_count")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ovenflow.operators.quality import RULES_BY_TABLE, balance, measure
+from ovenflow.operators.quality import RULES_BY_TABLE, balance, drop_reasons, measure
 from ovenflow.plans.layers import BatchLayers
 
 TableKey = tuple[str, str]
@@ -180,3 +180,14 @@ def kept_dropped_balance(layers: BatchLayers) -> DataFrame:
             balance(layers.projected_reviews, "reviews_sentiment", RULES_BY_TABLE["reviews_sentiment"]),
         ]
     )
+
+
+def dropped_row_reasons(layers: BatchLayers) -> DataFrame:
+    """Why rows were removed from each silver table, per combination of failed drop rules."""
+    return _union(
+        [
+            drop_reasons(layers.projected_customers, "customers", RULES_BY_TABLE["customers"]),
+            drop_reasons(layers.projected_franchises, "franchises", RULES_BY_TABLE["franchises"]),
+            drop_reasons(layers.projected_transactions, "transactions", RULES_BY_TABLE["transactions"]),
+        ]
+    )

@@ -273,3 +273,8 @@ def product_monthly_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_customers_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per franchise: buyers, repeat buyers and their percent."""
     return analytics.repeat_customers_by_franchise(_layers(spark, source_dir).transactions)
+
+
+def dropped_row_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows removed from the silver tables, per table and combination of failed drop rules."""
+    return audits.dropped_row_reasons(_layers(spark, source_dir))

@@ -143,3 +143,22 @@ def test_custom_model_labels_every_kept_review(spark, sf0001):
 
     own = BatchLayers.over(spark, sf0001, scorer=always_neutral).reviews
     assert {r[0] for r in own.select("sentiment").distinct().collect()} == {"neutral"}
+
+
+def test_drop_reasons_account_for_every_dropped_row(spark, sf001):
+    from ovenflow.plans import audits
+
+    layers = BatchLayers.over(spark, sf001)
+    dropped = {r.table_name: r.rows_dropped for r in audits.kept_dropped_balance(layers).collect()}
+    reasons = audits.dropped_row_reasons(layers).collect()
+    totals: dict = {}
+    for r in reasons:
+        totals[r.table_name] = totals.get(r.table_name, 0) + r.row_count
+        assert r.failed_rules
+    for table in ("customers", "franchises", "transactions"):
+        assert totals.get(table, 0) == dropped[table]
+    from ovenflow.operators.quality import RULES_BY_TABLE, drop_rules
+
+    for r in reasons:
+        allowed = {rule.name for rule in drop_rules(RULES_BY_TABLE[r.table_name])}
+        assert set(r.failed_rules.split(",")) <= allowed, r
