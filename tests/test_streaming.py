@@ -249,3 +249,26 @@ def test_failing_scorer_leaves_sales_marts_refreshed(spark, sf0001):
         assert ("gold", mart) in entries, mart
     assert ("silver", "reviews_sentiment") not in entries
     assert StoredTables.of(spark, target).read(("gold", "sales_by_product")).count() > 0
+
+
+def test_command_line_resumes_in_a_new_process(spark, sf0001):
+    """A run here, then a scheduled run in a separate JVM: the second appends nothing."""
+    import subprocess
+    import sys
+
+    root = tempfile.mkdtemp(prefix="ovenflow-cli-")
+    refresh(spark, sources_in(sf0001), Target(f"{root}/lake", "cli_"))
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "ovenflow", "refresh", "--sources", sf0001, "--root", f"{root}/lake", "--prefix", "cli_"],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = {}
+    for line in done.stdout.splitlines():
+        cells = [c.strip() for c in line.strip().strip("|").split("|")]
+        if len(cells) == 3 and cells[0] in ("bronze", "silver", "gold"):
+            written[(cells[0], cells[1])] = int(cells[2])
+    assert len(written) == 15
+    assert all(written[k] == 0 for k in STREAMING_TABLES)
+    assert written[("gold", "sales_by_product")] > 0
