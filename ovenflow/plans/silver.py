@@ -7,7 +7,7 @@ accept batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -182,12 +182,17 @@ def kept_reviews(bronze: DataFrame) -> DataFrame:
 
 def label_with_model(df: DataFrame, text_col: str, out_col: str, scorer: Scorer) -> DataFrame:
     """Label ``text_col`` with a user model: a function from a pandas Series of texts
-    to a Series of labels. It runs in Arrow batches on the executors."""
+    to a Series of labels. It runs in Arrow batches on the executors.
+
+    If the model has a ``load()`` method, it is called once per task and its result
+    labels that task's batches, so weights or files are read once, not per batch.
+    """
 
     @F.pandas_udf(StringType())
-    def _score(texts: pd.Series) -> pd.Series:
-        labels = scorer(texts)
-        return pd.Series(labels, index=texts.index, dtype="object")
+    def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = scorer.load() if hasattr(scorer, "load") else scorer
+        for texts in batches:
+            yield pd.Series(model(texts), index=texts.index, dtype="object")
 
     return df.withColumn(out_col, _score(F.col(text_col)))
 

@@ -162,3 +162,15 @@ def test_drop_reasons_account_for_every_dropped_row(spark, sf001):
     for r in reasons:
         allowed = {rule.name for rule in drop_rules(RULES_BY_TABLE[r.table_name])}
         assert set(r.failed_rules.split(",")) <= allowed, r
+
+
+def test_model_with_a_load_hook_labels_reviews(spark, sf0001):
+    class CountingModel:
+        """A made-up model whose weights are prepared in load()."""
+
+        def load(self):
+            return lambda texts: texts.map(lambda t: "positive" if "good" in t.lower() else "neutral")
+
+    scored = BatchLayers.over(spark, sf0001, scorer=CountingModel()).reviews
+    labels = {r[0] for r in scored.select("sentiment").distinct().collect()}
+    assert labels <= {"positive", "neutral"} and "positive" in labels
