@@ -431,3 +431,18 @@ def refresh_full(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def register_tables(spark: SparkSession, target: Target) -> list[str]:
+    """Register every stored table of ``target`` in this session's catalog.
+
+    Useful in a new session (a dashboard, a notebook) with Spark's in-memory
+    catalog: the registry under the root says where each table currently lives.
+    Returns the qualified names registered.
+    """
+    names = []
+    for key, entry in current_entries(spark, target).items():
+        if key in COMMENTS:
+            publish(spark, target, key[0], key[1], entry["location"], table_schema(spark, key), COMMENTS[key])
+            names.append(f"{target.database(key[0])}.{key[1]}")
+    return names

@@ -272,3 +272,13 @@ def test_command_line_resumes_in_a_new_process(spark, sf0001):
     assert len(written) == 15
     assert all(written[k] == 0 for k in STREAMING_TABLES)
     assert written[("gold", "sales_by_product")] > 0
+
+
+def test_tables_can_be_registered_in_another_catalog_namespace(refreshed, spark):
+    from ovenflow.streaming.refresh import register_tables
+
+    target, first = refreshed
+    viewer = Target(target.root, "viewer_" + target.prefix)
+    names = register_tables(spark, viewer)
+    assert len(names) == 15
+    assert spark.table(f"{viewer.database('gold')}.sales_by_product").count() == first[("gold", "sales_by_product")]
