@@ -31,14 +31,17 @@ _NEVER = 1 << 62
 
 
 class MergeTransducer:
-    """Encodes one piece of text at a time; see the module's description."""
+    """Encodes one piece of text at a time; see the module's description.
+
+    Token ids are held and written as little-endian unsigned 32-bit integers.
+    """
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
         self.ranks = ranks
         self.max_states = max_states
         self._bytes = {rank: token for token, rank in ranks.items()}
+        self._packed = {rank: struct.pack("<I", rank) for rank in ranks.values()}
         self._edges: dict[int, tuple[list[int], list[int]] | None] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
         # The trie of all tokens: (node, byte) to node, node to token, nodes with children.
         self._child: dict[int, int] = {}
         self._token: dict[int, int] = {}
@@ -54,25 +57,22 @@ class MergeTransducer:
                     node = self._child[key] = nodes
                     nodes += 1
             self._token[node] = rank
+        self._follows: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
         self._index: dict[tuple, int] = {}
         self._guesses: list[tuple] = []
-        self._arcs: list[dict[int, tuple[int, bytes]]] = []
-        self._ends: list[bytes] = []
-        self._state(((-1, 0, ()),))
+        self._arcs: dict[int, tuple[int, bytes]] = {}
+        self._state(((-1, 0, b""),))
 
     def _state(self, guesses: tuple) -> int:
         """The number of a determinised state: all live guesses, each with its last
         token, its place in the trie and the tokens it has not written yet."""
-        if guesses not in self._index:
-            self._index[guesses] = len(self._guesses)
+        number = self._index.setdefault(guesses, len(self._guesses))
+        if number == len(self._guesses):
             self._guesses.append(guesses)
-            self._arcs.append({})
-            ends = [held for _, node, held in guesses if node == 0]
-            self._ends.append(struct.pack(f"<{len(ends[0])}I", *ends[0]) if ends else b"")
-        return self._index[guesses]
+        return number
 
     def _edge_chains(self, token: int) -> tuple[list[int], list[int]] | None:
         """The tokens that stand at the left and right edge while BPE builds ``token``,
@@ -94,14 +94,13 @@ class MergeTransducer:
             self._edges[token] = (left, right) if parts == [token] else None
         return self._edges[token]
 
-    def _stay_apart(self, first: int, second: int) -> bool:
-        """Whether no merge crosses the border between two neighbouring tokens."""
-        pair = (first, second)
-        if pair not in self._pairs:
-            self._pairs[pair] = self._border_holds(first, second)
-        return self._pairs[pair]
-
-    def _border_holds(self, first: int, second: int) -> bool:
+    def _can_follow(self, first: int, second: int) -> bool:
+        """Whether BPE can leave ``second`` standing behind ``first`` (-1: at the start),
+        which it does if no merge crosses the border between them."""
+        if self._edge_chains(second) is None:
+            return False
+        if first < 0:
+            return True
         right, left = self._edge_chains(first)[1], self._edge_chains(second)[0]
         i = j = 0
         while True:
@@ -120,57 +119,78 @@ class MergeTransducer:
 
     def _extend(self, state: int, byte: int) -> tuple[int, bytes]:
         """Builds the arc of ``byte`` out of ``state``."""
+        child, inner, token_at, follows = self._child, self._inner, self._token, self._follows
         reached = []
         for last, node, held in self._guesses[state]:
-            node = self._child.get(node << 8 | byte)
+            node = child.get(node << 8 | byte)
             if node is None:
                 continue
-            if node in self._inner:
+            if node in inner:
                 reached.append((last, node, held))
-            token = self._token.get(node)
-            if token is not None and self._edge_chains(token) and (last < 0 or self._stay_apart(last, token)):
-                reached.append((token, 0, (*held, token)))
+            token = token_at.get(node)
+            if token is not None:
+                pair = last << 32 | token
+                fits = follows.get(pair)
+                if fits is None:
+                    if len(follows) > 5 * self.max_states:
+                        follows.clear()
+                    fits = follows[pair] = self._can_follow(last, token)
+                if fits:
+                    reached.append((token, 0, held + self._packed[token]))
         if not reached:
             raise ValueError(f"the vocabulary cannot encode byte {byte}")
-        agreed = 0
-        shortest = min(len(held) for _, _, held in reached)
-        while agreed < shortest and len({held[agreed] for _, _, held in reached}) == 1:
-            agreed += 1
-        written = reached[0][2][:agreed]
-        guesses = tuple(sorted((last, node, held[agreed:]) for last, node, held in reached))
-        if len(self._guesses) >= self.max_states:
-            self._pairs.clear()
+        written = b""
+        while (token := reached[0][2][:4]) and all(held[:4] == token for _, _, held in reached):
+            written += token
+            reached = [(last, node, held[4:]) for last, node, held in reached]
+        full = len(self._guesses) >= self.max_states
+        if full:
             self._reset()
-            return self._state(guesses), struct.pack(f"<{agreed}I", *written)
-        arc = self._state(guesses), struct.pack(f"<{agreed}I", *written)
-        self._arcs[state][byte] = arc
+        arc = self._state(tuple(reached)), written
+        if not full:
+            self._arcs[state << 8 | byte] = arc
         return arc
 
     def encode(self, piece: bytes) -> bytes:
-        """The piece's token ids as little-endian unsigned 32-bit integers."""
+        """The token ids of a piece."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return struct.pack("<I", whole)
-        state, written = 0, []
+            return self._packed[whole]
+        state, written, arcs = 0, [], self._arcs
         for byte in piece:
-            state, tokens = self._arcs[state].get(byte) or self._extend(state, byte)
+            arc = arcs.get(state << 8 | byte)
+            if arc is None:
+                arc = self._extend(state, byte)
+                arcs = self._arcs
+            state, tokens = arc
             if tokens:
                 written.append(tokens)
-        written.append(self._ends[state])
+        # Exactly one guess ends with a whole token; an empty piece has no tokens.
+        for _, node, held in self._guesses[state]:
+            if node == 0:
+                written.append(held)
         return b"".join(written)
 
 
 class PieceCache(dict):
-    """Encodings of the pieces met so far; emptied when it grows beyond its bound."""
+    """Encodings of the pieces met lately.
+
+    When it holds ``max_pieces``, they become the older generation, from which a piece
+    returns when it is met again; those that are not met again go with the next change.
+    """
 
-    def __init__(self, transducer: MergeTransducer, max_pieces: int = 600_000):
+    def __init__(self, transducer: MergeTransducer, max_pieces: int = 200_000):
         super().__init__()
         self.transducer, self.max_pieces = transducer, max_pieces
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.transducer.encode(piece.encode())
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self.transducer.encode(piece.encode())
         if len(piece) <= 64:
             if len(self) >= self.max_pieces:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
