@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenflow.llm.common import materialized
+from ovenflow.llm.common import computed_once, materialized
 
 
 def _line_key(line: str) -> list[Column]:
@@ -62,7 +62,7 @@ def deduplicated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: s
     lines = lines.withColumn("_places", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"))
     left = F.array_join(F.transform("_places", lambda place: F.get("_lines", place)), "\n")
     out = [F.coalesce(left, F.col(text_col)).alias(name) if name == text_col else documents[name] for name in documents.columns]
-    return lines.select(*out, F.greatest(F.lit(0), F.size("_removed")).cast("bigint").alias("n_removed_lines"))
+    return computed_once(lines.select(*out, F.greatest(F.lit(0), F.size("_removed")).cast("bigint").alias("n_removed_lines")))
 
 
 def line_removals(documents: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenflow.llm.common import computed_once
+
 _BLANKS = "[\\x20\\x09-\\x0D]"
 
 #: Notices that sites repeat under any text, in lower case.
@@ -98,9 +100,10 @@ def judge_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     lost = F.col("word_chars") - _without_blanks(F.col("clean_text"))
-    return measured.withColumns({"base_failed": failed, "lost_chars": lost}).withColumn(
+    judged = measured.withColumns({"base_failed": failed, "lost_chars": lost}).withColumn(
         "kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= max_lost_percent * F.col("word_chars"))
     )
+    return computed_once(judged)
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:

@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenflow.llm.common import computed_once
 from ovenflow.llm.components import connected_components
 
 _QUOTE_MARKS = "^(?:[ \\t]*>)+[ \\t]?"
 
 
-def _passages(text: str) -> Column:
-    """The passages of a text, in order, as ``level`` (0: the author's own) and ``body``."""
-    lines = F.transform(F.split(text, "\r?\n"), lambda line: F.struct(F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">")).alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body")))
-    return lines
+def _lines(text: str) -> Column:
+    """The lines of a text, in order, as ``level`` (0: the author's own) and ``body``."""
+    marks = lambda line: F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+    return F.transform(F.split(text, "\r?\n"), lambda line: F.struct(marks(line).alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body")))
 
 
-def _joined(lines: str) -> Column:
-    """Neighbouring lines of one level together."""
+def _passages(lines: str) -> Column:
+    """Neighbouring lines of one level together, as ``level`` and ``body``."""
     # Lines are glued into one text in which U+0001 starts a passage and U+0002 ends its level.
     before = lambda i: F.get(lines, i - 1)["level"]
     glued = F.transform(
@@ -58,9 +59,9 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
     """
     columns = [F.col(conversation_col).alias("conversation"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role")]
     lines = messages.select(*columns, F.coalesce(F.translate(F.col(text_col).cast("string"), "\x01\x02", ""), F.lit("")).alias("_text")).select(
-        "conversation", "turn", "role", _passages("_text").alias("_lines")
+        "conversation", "turn", "role", _lines("_text").alias("_lines")
     )
-    parsed = lines.select("conversation", "turn", "role", _joined("_lines").alias("passages"))
+    parsed = computed_once(lines.select("conversation", "turn", "role", _passages("_lines").alias("passages")))
     parsed = parsed.withColumn("text", F.trim(F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n"), F.lit(" \t\r\n")))
 
     origins = parsed.select("conversation", "turn", F.explode(_fingerprints(F.col("text"))).alias("passage"))

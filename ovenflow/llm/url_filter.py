@@ -99,9 +99,12 @@ def _threshold(scored: DataFrame) -> float:
     below = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(F.lit(0))
     # Allowed examples below the cut and blocked ones from it upwards are errors.
-    errors = F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(whole) + 1 - F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(whole)
-    both = steps.select("score", "allow", "block", F.sum("allow").over(whole).alias("a"), F.sum("block").over(whole).alias("b")).where("a > 0 and b > 0")
-    best = both.select("score", errors.alias("errors")).orderBy("errors", F.abs("score"), "score").first()
+    share = lambda kind: F.try_divide(F.coalesce(F.sum(kind).over(below), F.lit(0)), F.sum(kind).over(whole))
+    errors = share("allow") + 1 - share("block")
+    # The cut lies halfway between two neighbouring scores.
+    cut = F.coalesce((F.col("score") + F.lag("score").over(Window.orderBy("score"))) / 2, F.col("score"))
+    both = steps.select(cut.alias("score"), errors.alias("errors")).where("errors is not null")
+    best = both.orderBy("errors", F.abs("score"), "score").first()
     return best["score"] if best else 0.0
 
 

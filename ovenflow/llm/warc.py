@@ -42,11 +42,14 @@ def train_dictionary(pages: DataFrame, html_col: str = "html", id_col: str = "pa
     """
     payload = F.substring(F.col(html_col).cast("binary"), 1, sample_bytes).alias("payload")
     chosen = pages.where(f"length(`{html_col}`) > 0").select(F.xxhash64(id_col).alias("place"), payload).orderBy("place", "payload").limit(samples)
-    texts = [bytes(row.payload) for row in chosen.select("payload").collect()]
+    separator = _SEPARATOR.encode()
+    texts = [bytes(row.payload).replace(separator, b"") for row in chosen.select("payload").collect()]
     try:
-        return zstandard.train_dictionary(dictionary_bytes, texts).as_bytes()
+        dictionary = zstandard.train_dictionary(dictionary_bytes, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"".join(texts)[-dictionary_bytes:]
+        dictionary = b"".join(texts)[-dictionary_bytes:]
+    # A separator inside the dictionary's frame would cut it in two.
+    return b"" if separator in dictionary else dictionary
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
