@@ -56,7 +56,7 @@ NEGATIVE_WORDS = (
     "dirty", "rude", "overpriced", "expensive", "cold", "dry", "wrong", "worst", "poor",
     "disappointing", "disappointed", "disgusting", "bland", "mouldy", "moldy",
     "unfriendly", "noisy", "sour", "greasy", "undercooked", "overcooked", "mistake", "hate",
-    "hated",
+    "hated", "complaint", "complaints",
     # Portuguese
     "ruim", "demorado", "demorada", "frio", "fria", "seco", "seca", "caro", "sujo",
     "suja", "péssimo", "péssima", "lento", "lenta", "mal",
@@ -71,7 +71,7 @@ NEGATIVE_WORDS = (
     "teuer", "schmutzig", "unfreundlich", "verbrannt",
 )
 
-# Words that flip the polarity of the next word or the one after it, lower case.
+# Words that flip the polarity of judgements behind them in the same clause, lower case.
 NEGATORS = (
     "not", "no", "never", "nothing", "hardly", "isn", "wasn", "don", "didn", "t",
     "não", "nem", "nunca", "nada", "ni", "pas", "jamais", "nicht", "kein", "keine",
@@ -99,6 +99,12 @@ def _sql_array(words: tuple[str, ...]) -> str:
     return f"array({quoted})" if words else "cast(array() as array<string>)"
 
 
+#: Words before a judgement in which a negation still turns it round ("not at all fresh or tasty").
+NEGATION_REACH = 5
+#: Punctuation and words of contrast end what a negation covers.
+CLAUSE_ENDS = (".", ",", ";", ":", "!", "?", "but", "however", "aber", "sondern", "mais", "pero", "sino", "mas")
+
+
 def _phrase_pattern(phrases: tuple[str, ...]) -> str:
     return "|".join(phrases).replace("\\", "\\\\").replace("'", "\\'")
 
@@ -129,12 +135,13 @@ def with_sentiment(df, text_col: str, out_col: str = "sentiment", lexicon: Lexic
         f"concat(array_repeat(1, {len(positive)}), array_repeat(-1, {len(negative)})))"
     )
     negators = _sql_array(_unique(lexicon.negators))
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    clause_ends = _sql_array(CLAUSE_ENDS)
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|[.,;:!?]"), 0)
     signed = F.expr(
         "transform(_tokens, (w, i) -> "
         f"coalesce(try_element_at({polarity_map}, w), 0) * "
-        f"(CASE WHEN array_contains({negators}, coalesce(get(_tokens, i - 1), '')) "
-        f"OR array_contains({negators}, coalesce(get(_tokens, i - 2), '')) THEN -1 ELSE 1 END))"
+        f"(CASE WHEN aggregate(slice(_tokens, greatest(1, i + 1 - {NEGATION_REACH}), least(i, {NEGATION_REACH})), false, "
+        f"(negated, t) -> array_contains({negators}, t) OR (negated AND NOT array_contains({clause_ends}, t))) THEN -1 ELSE 1 END))"
     )
 
     def phrase_hits(phrases: tuple[str, ...]) -> Column:
@@ -145,7 +152,7 @@ def with_sentiment(df, text_col: str, out_col: str = "sentiment", lexicon: Lexic
     pos = F.size(F.filter("_signed", lambda x: x > 0)) + phrase_hits(lexicon.positive_phrases)
     neg = F.size(F.filter("_signed", lambda x: x < 0)) + phrase_hits(lexicon.negative_phrases)
     label = (
-        F.when(text.isNull() | (F.size("_tokens") == 0), F.lit(None).cast("string"))
+        F.when(text.isNull() | ~text.rlike(r"[\p{L}\p{M}]"), F.lit(None).cast("string"))
         .when((pos > 0) & (neg > 0), F.lit("mixed"))
         .when(pos > 0, F.lit("positive"))
         .when(neg > 0, F.lit("negative"))

@@ -1,12 +1,10 @@
 """Global dense ranking and top-k without funnelling rows into one partition.
 
-``Window.orderBy`` with no partition key moves every row to a single task. Here the
-distinct measure values are range-partitioned in descending order, numbered inside
-each partition after a local sort, and shifted by the number of values in all earlier
-partitions. Only the per-partition counts (one row per partition) are broadcast, and
-range partitioning keeps equal values in one partition, so ties share a rank. The
-ranks are then joined back on the value, where adaptive execution splits any value
-that many rows share.
+``Window.orderBy`` with no partition key moves every row to a single task. Here values
+fall into buckets that only their size decides, each about 1% wide. Rows are ranked
+inside their bucket, and the number of distinct values in all higher buckets is added.
+There are at most some thousand buckets, whatever the number of rows, and a rank depends
+on nothing but the values.
 """
 
 from __future__ import annotations
@@ -14,43 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+from ovenflow.sources.tables import shared_scratch_root
+
+
+def _bucket(measure: str) -> Column:
+    """Grows with the value; null, which ranks last, is below all."""
+    value = F.col(measure).cast("double")
+    return F.coalesce((F.signum(value) * F.floor(F.log1p(F.abs(value)) * 100)).cast("int"), F.lit(-(1 << 30)))
 
 
 def dense_rank_desc(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: 1 + the number of distinct ``measure`` values greater than this row's.
 
-    Nulls rank after every value, as in ``dense_rank`` over a descending order.
+    Nulls rank after every value, as in ``dense_rank`` over a descending order. The rows
+    are stored in the shared checkpoint folder first, so what they are made from is read
+    and aggregated once.
     """
-    values = df.select(F.col(measure).alias("_value")).distinct()
-    numbered = (
-        values.repartitionByRange(F.col("_value").desc_nulls_last())
-        .sortWithinPartitions(F.col("_value").desc_nulls_last())
-        .withColumn("_id", F.monotonically_increasing_id())
-        .select(
-            "_value",
-            F.shiftright("_id", _POSITION_BITS).alias("_part"),
-            F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-        )
-    )
-    offsets = (
-        numbered.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(
-                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_offset")
-    )
-    ranked = numbered.join(F.broadcast(offsets), "_part").select(
-        "_value", (F.col("_offset") + F.col("_pos") + 1).cast("int").alias(rank_col)
-    )
-    return df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "left").drop("_value")
+    shared_scratch_root(df.sparkSession)
+    rows = df.checkpoint().withColumn("_bucket", _bucket(measure))
+    sizes = rows.select("_bucket", F.coalesce(F.col(measure).cast("string"), F.lit("")).alias("_value")).distinct().groupBy("_bucket").agg(F.count("*").alias("_n"))
+    higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_offset"))
+    inside = F.dense_rank().over(Window.partitionBy("_bucket").orderBy(F.col(measure).desc_nulls_last()))
+    ranked = rows.withColumn("_inside", inside).join(offsets, "_bucket")
+    return ranked.select(*df.columns, (F.col("_offset") + F.col("_inside")).cast("int").alias(rank_col))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:

@@ -16,9 +16,8 @@ from ovenflow.functions.text import standardize_country, trim_spaces
 from ovenflow.operators.measures import distinct_count, sales_aggregates, with_avg_ticket
 from ovenflow.operators.shares import with_percent_of_total
 
-# Relative standard deviation of the distinct-count sketches: 2% keeps every
-# estimate well inside 15% while each sketch stays a few kilobytes.
-DISTINCT_RSD = 0.02
+# 2^13 registers: a standard error of 1.2%, and nearly exact counts of small groups.
+SKETCH_BITS = 13
 # Rank accuracy of the quantile sketches (error about 1/accuracy of the group size).
 QUANTILE_ACCURACY = 10_000
 LONG_REVIEW_CHARS = 2_000
@@ -247,14 +246,14 @@ def supplier_revenue(tx: DataFrame, franchises: DataFrame, suppliers_raw: DataFr
 def approx_customers_by_franchise(tx: DataFrame) -> DataFrame:
     return tx.groupBy("franchise_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).alias("approx_customers"),
     )
 
 
 def approx_customers_by_day(tx: DataFrame) -> DataFrame:
     return tx.groupBy(F.col("transaction_date").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).alias("approx_customers"),
     )
 
 

@@ -24,6 +24,10 @@ SOURCE_TABLES = (
 )
 
 
+#: Files of any date are delivered data; copying tools often keep old dates.
+ANY_AGE = "36500d"
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """One raw table: its short name, storage path and qualified name for lineage."""
@@ -47,7 +51,8 @@ class SourceTable:
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         folder, glob = self._stream_location()
-        reader = spark.readStream.schema(self.schema)
+        # By default the stream would skip files dated a week before the newest one.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE)
         if glob is not None:
             reader = reader.option("pathGlobFilter", glob)
         if max_files_per_trigger:

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ovenflow.sources.raw import ANY_AGE
+
 LAYERS = ("bronze", "silver", "gold")
 
 REGISTRY_SCHEMA = (
@@ -100,10 +102,15 @@ def new_run_id() -> str:
 
 # registry
 
-def current_entries(spark: SparkSession, target: Target) -> dict[tuple[str, str], dict]:
-    """Latest registry entry per table (at most one row per table reaches the driver)."""
+def current_entries(spark: SparkSession, target: Target, with_planned: bool = False) -> dict[tuple[str, str], dict]:
+    """Latest registry entry per table (at most one row per table reaches the driver).
+
+    ``with_planned`` includes versions that a rebuild has announced but not finished.
+    """
     try:
         reg = spark.read.schema(REGISTRY_SCHEMA).parquet(target.registry)
+        if not with_planned:
+            reg = reg.where("kind <> 'planned'")
         latest = reg.groupBy("layer", "table_name").agg(
             F.max_by(F.struct(*[c for c in reg.columns]), F.struct("recorded_at", "run_id")).alias("e")
         ).select("e.*")
@@ -116,7 +123,7 @@ def current_entries(spark: SparkSession, target: Target) -> dict[tuple[str, str]
 def record_entries(spark: SparkSession, target: Target, entries: list[dict]) -> None:
     if not entries:
         return
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [
         (e["layer"], e["table_name"], e["kind"], e["location"], e.get("checkpoint"), e.get("metrics"),
          int(e.get("generation") or 0), e["run_id"], now)
@@ -166,7 +173,7 @@ def read_stored_stream(
     spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of a stored streaming table: each new file once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(location)

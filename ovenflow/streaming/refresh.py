@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -252,10 +253,14 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
     if not entries:
         init_registry(spark, target)
     fresh = _with_downstream(k for k in rebuild_keys if k in STREAMING_TABLES)
+    # A version's rows and its progress through its upstream belong together. All versions
+    # of a rebuild are announced before it starts, so a run after an interruption goes on
+    # with every one of them instead of replaying a new upstream into an old table.
+    announced = current_entries(spark, target, with_planned=True)
     generations: dict[TableKey, int] = {}
     for key in STREAMING_TABLES:
-        gen = int(entries[key]["generation"]) if key in entries else 0
-        if key in fresh and key in entries:
+        gen = int(announced[key]["generation"]) if key in announced else 0
+        if key in fresh and key in announced:
             gen += 1
         generations[key] = gen
 
@@ -275,12 +280,16 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
             "run_id": run_id,
         }
 
+    record_entries(spark, target, [stream_entry(k) | {"kind": "planned"} for k in STREAMING_TABLES if k in fresh])
+
     def finish(keys: list[TableKey], started: list) -> None:
+        # Every stream ends before this returns or raises, so none writes after the run.
         errors = []
         for key, (query, st) in zip(keys, started):
-            query.awaitTermination()
-            if query.exception() is not None:
-                errors.append(f"{key}: {query.exception()}")
+            try:
+                query.awaitTermination()
+            except StreamingQueryException as error:
+                errors.append(f"{key}: {error}")
             stats[key] = st
         if errors:
             raise RuntimeError("streaming refresh failed: " + "; ".join(errors))
