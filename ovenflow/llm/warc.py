@@ -40,10 +40,12 @@ def train_dictionary(pages: DataFrame, html_col: str = "html", id_col: str = "pa
 
     Too few pages to train on serve as the dictionary themselves; no pages give an empty one.
     """
-    payload = F.substring(F.col(html_col).cast("binary"), 1, sample_bytes).alias("payload")
-    chosen = pages.where(f"length(`{html_col}`) > 0").select(F.xxhash64(id_col).alias("place"), payload).orderBy("place", "payload").limit(samples)
+    filled = pages.where(f"length(`{html_col}`) > 0").select(F.xxhash64(id_col).alias("place"), F.col(html_col).cast("binary").alias("payload"))
+    # Tasks first send their lowest hashes alone, and then only the chosen pages' content.
+    last = filled.select("place").orderBy("place").limit(samples).agg(F.max("place")).first()[0]
+    chosen = filled.where(F.col("place") <= F.lit(last)).select("place", F.substring("payload", 1, sample_bytes).alias("payload")).limit(samples)
     separator = _SEPARATOR.encode()
-    texts = [bytes(row.payload).replace(separator, b"") for row in chosen.select("payload").collect()]
+    texts = [bytes(row.payload).replace(separator, b"") for row in sorted(chosen.collect())]
     try:
         dictionary = zstandard.train_dictionary(dictionary_bytes, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
