@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenflow.llm.common import computed_once
-from ovenflow.llm.components import connected_components
+from ovenflow.llm.common import materialized
 
 _QUOTE_MARKS = "^(?:[ \\t]*>)+[ \\t]?"
 
@@ -45,6 +44,22 @@ def _fingerprints(body: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.transform(F.concat(F.array(body), F.split(body, "\n")), _normalized), lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
+def _threads(replies: DataFrame) -> DataFrame:
+    """For every reply the turn that opened its thread, as ``thread``.
+
+    Each round moves the replies that haven't arrived twice as far up as the last one.
+    """
+    found = replies.select("conversation", "turn", F.col("reply_to").alias("thread"), F.lit(False).alias("arrived"))
+    while True:
+        above = found.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("arrived").alias("above_arrived"))
+        moved = found.where("not arrived").join(above, ["conversation", "thread"], "left").select(
+            "conversation", "turn", F.coalesce("higher", "thread").alias("thread"), F.coalesce("above_arrived", F.lit(True)).alias("arrived")
+        )
+        found = materialized(found.where("arrived").union(moved))
+        if found.where("not arrived").isEmpty():
+            return found.drop("arrived")
+
+
 def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """Messages without quotations, each with the one it answers, in reply order.
 
@@ -61,19 +76,21 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
     lines = messages.select(*columns, F.coalesce(F.translate(F.col(text_col).cast("string"), "\x01\x02", ""), F.lit("")).alias("_text")).select(
         "conversation", "turn", "role", _lines("_text").alias("_lines")
     )
-    parsed = computed_once(lines.select("conversation", "turn", "role", _passages("_lines").alias("passages")))
-    parsed = parsed.withColumn("text", F.trim(F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n"), F.lit(" \t\r\n")))
+    parsed = lines.select("conversation", "turn", "role", _passages("_lines").alias("passages"))
+    own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
+    quotes = F.filter("passages", lambda p: p["level"] > 0)
+    # Stored, as the steps below read it three times.
+    parsed = materialized(parsed.select("conversation", "turn", "role", F.trim(own, F.lit(" \t\r\n")).alias("text"), quotes.alias("quotes")))
 
     origins = parsed.select("conversation", "turn", F.explode(_fingerprints(F.col("text"))).alias("passage"))
     # One row for each passage of a conversation, however often it is said again.
     origins = origins.groupBy("conversation", "passage").agg(F.min("turn").alias("origin"))
-    quoted = parsed.select("conversation", "turn", F.explode(F.filter("passages", lambda p: p["level"] > 0)).alias("quote"))
+    quoted = parsed.select("conversation", "turn", F.explode("quotes").alias("quote"))
     quoted = quoted.select("conversation", "turn", "quote.level", F.explode(_fingerprints(F.col("quote.body"))).alias("passage"))
     replies = quoted.join(origins, ["conversation", "passage"]).where("origin < turn").groupBy("conversation", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "origin")).alias("reply_to"))
 
-    threads = connected_components(replies.select(F.struct("conversation", "turn").alias("a"), F.struct("conversation", F.col("reply_to").alias("turn")).alias("b")))
-    threads = threads.select("node.conversation", "node.turn", F.col("root.turn").alias("thread"))
-    linked = parsed.join(replies, ["conversation", "turn"], "left").join(threads, ["conversation", "turn"], "left")
+    replies = materialized(replies)
+    linked = parsed.join(replies, ["conversation", "turn"], "left").join(_threads(replies), ["conversation", "turn"], "left")
     return linked.select(
         F.col("conversation").alias(conversation_col), F.coalesce("thread", "turn").alias("thread"), F.col("turn").alias(turn_col), F.col("role").alias(role_col), "reply_to", "text"
     ).orderBy(conversation_col, "thread", turn_col)

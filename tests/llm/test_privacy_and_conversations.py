@@ -85,3 +85,9 @@ def test_threads_follow_quotations(spark):
 def test_repeated_turns_stay(spark):
     table = spark.createDataFrame([m for m in MESSAGES[:2] for _ in range(3)], "conv_id bigint, turn int, role string, text string")
     assert [r.reply_to for r in quotations.reply_ordered(table).collect()] == [None] * 3 + [0] * 3
+
+
+def test_a_long_thread_is_followed_to_its_start(spark):
+    turns = [(7, 0, "user", "Message 0.")] + [(7, i, "user", f"> Message {i - 1}.\nMessage {i}.") for i in range(1, 90)]
+    rows = quotations.reply_ordered(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
+    assert [(r.turn, r.thread, r.reply_to) for r in rows] == [(i, 0, i - 1 if i else None) for i in range(90)]
