@@ -4,7 +4,8 @@ A line that stands on many different sites is boilerplate, or text copied from e
 one that a single site repeats may be its own style. Each line's spread is the number of
 distinct sites that have it, estimated by HyperLogLog sketches that merge as rows are
 aggregated, so a line found a billion times costs no more than one found twice. Only
-lines whose estimate lies near the threshold are counted exactly.
+lines whose estimate lies near the threshold are counted exactly. Where single occurrences
+are looked up, those of one line are split over several tasks.
 
 The document with the smallest id keeps the line, so nothing is lost altogether.
 """
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ovenflow.llm.common import computed_once, materialized
 
+#: Tasks that share the occurrences of one line.
+SPLITS = 32
+
 
 def _line_key(line: str) -> list[Column]:
     """128 bits from two independently seeded hashes of a line without its outer blanks."""
@@ -29,21 +33,25 @@ def _occurrences(documents: DataFrame, id_col: str, text_col: str, site_col: str
     return lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]")).select("id", "site", "place", *_line_key("line"))
 
 
+def _occurrences_of(keys: DataFrame, lines: DataFrame) -> DataFrame:
+    """The occurrences of the lines in ``keys``, with its columns."""
+    copies = keys.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    split = F.pmod(F.xxhash64("id", "place"), F.lit(SPLITS)).cast("int")
+    return lines.withColumn("split", split).join(copies, ["key1", "key2", "split"]).drop("split")
+
+
 def widespread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 5, sketch_bits: int = 10) -> DataFrame:
     """Keys of the lines found on at least ``min_sites`` distinct sites, with the smallest document id that has them."""
     lines = _occurrences(documents, id_col, text_col, site_col)
-    # A line cannot stand on more sites than it has occurrences, so only frequent lines need a sketch.
-    frequent = lines.groupBy("key1", "key2").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where(F.col("n") >= min_sites).drop("n")
-    frequent = materialized(frequent)
-    repeated = lines.join(frequent, ["key1", "key2"], "left_semi")
-    spread = repeated.groupBy("key1", "key2").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
+    spread = lines.groupBy("key1", "key2").agg(sites.alias("sites"), F.min("id").alias("first_id"))
     # Three standard errors on both sides, and at least one site.
     margin = max(1.0, 3 * 1.04 / 2 ** (sketch_bits / 2) * min_sites)
     spread = materialized(spread.where(F.col("sites") >= min_sites - margin))
-    near = spread.where(F.col("sites") <= min_sites + margin)
-    exact = repeated.join(near, ["key1", "key2"], "left_semi").select("key1", "key2", "site").distinct().groupBy("key1", "key2").agg(F.count("site").alias("sites"))
-    found = spread.where(F.col("sites") > min_sites + margin).select("key1", "key2").union(exact.where(F.col("sites") >= min_sites).select("key1", "key2"))
-    return materialized(found.join(frequent, ["key1", "key2"]))
+    near = spread.where(F.col("sites") <= min_sites + margin).select("key1", "key2", "first_id")
+    exact = _occurrences_of(near, lines).select("key1", "key2", "first_id", "site").distinct().groupBy("key1", "key2", "first_id").agg(F.count("site").alias("sites"))
+    found = spread.where(F.col("sites") > min_sites + margin).union(exact.where(F.col("sites") >= min_sites).select(spread.columns))
+    return materialized(found.drop("sites"))
 
 
 def deduplicated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 5) -> DataFrame:
@@ -56,7 +64,7 @@ def deduplicated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: s
     and rows that repeat an id are treated alike.
     """
     spread = widespread_lines(documents, id_col, text_col, site_col, min_sites)
-    found = _occurrences(documents, id_col, text_col, site_col).join(spread, ["key1", "key2"]).where("id <> first_id")
+    found = _occurrences_of(spread, _occurrences(documents, id_col, text_col, site_col)).where("id <> first_id")
     removed = found.groupBy("id").agg(F.collect_set("place").alias("_removed")).withColumnRenamed("id", "_removed_id")
     lines = documents.join(removed, documents[id_col] == removed["_removed_id"], "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
     lines = lines.withColumn("_places", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"))
