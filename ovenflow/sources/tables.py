@@ -3,12 +3,12 @@
 An environment (``Target``) is a storage root on a shared filesystem plus a prefix for
 its databases, so two environments never share a table. Tables are Parquet:
 
-* streaming tables (bronze, silver customers, franchises, transactions) are appended
+* streaming tables (bronze and silver, scored reviews included) are appended
   one folder per micro-batch, ``<table>/gen-N/batch-<epoch>``; a full rebuild starts a
   new generation with a new checkpoint, so stored rows and stream progress are always
   replaced together and nothing is deleted;
-* rebuilt results (scored reviews and marts) are written to a new ``run-<id>`` folder
-  per refresh and then swapped in.
+* marts are written to a new ``run-<id>`` folder when their inputs changed, and then
+  swapped in.
 
 A small append-only registry under the root records the current folder of every
 table; the Spark catalog tables (databases ``<prefix>bronze``, ``<prefix>silver``,
@@ -33,7 +33,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 REGISTRY_SCHEMA = (
     "layer string, table_name string, kind string, location string, checkpoint string, "
-    "metrics string, generation int, run_id string, recorded_at timestamp"
+    "metrics string, generation int, run_id string, recorded_at timestamp, inputs string"
 )
 
 
@@ -126,7 +126,7 @@ def record_entries(spark: SparkSession, target: Target, entries: list[dict]) ->
     now = dt.datetime.now(dt.timezone.utc)
     rows = [
         (e["layer"], e["table_name"], e["kind"], e["location"], e.get("checkpoint"), e.get("metrics"),
-         int(e.get("generation") or 0), e["run_id"], now)
+         int(e.get("generation") or 0), e["run_id"], now, e.get("inputs"))
         for e in entries
     ]
     spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(target.registry)

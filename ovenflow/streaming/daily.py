@@ -10,6 +10,7 @@ the stored sums, so the result equals the batch mart.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,8 @@ def update_daily_sales(spark: SparkSession, target: Target, silver_location: str
             merged = kept.unionByName(fresh)
         else:
             merged = fresh
-        location = f"{base}/v-{epoch_id:012d}"
+        # A replayed batch may read what its first attempt wrote, so each attempt has its own folder.
+        location = f"{base}/v-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
         merged.repartitionByRange(F.col("sale_date")).sortWithinPartitions("sale_date").write.mode(
             "overwrite"
         ).parquet(location)

@@ -70,31 +70,82 @@ def resume_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, table_name string, rows_first bigint, rows_second bigint")
 
 
-def _ingest(spark: SparkSession, source_dir: str, bronze_name: str) -> DataFrame:
-    target = fresh_target(spark, "ingest")
-    refresh(spark, sources_in(source_dir), target, bronze_only=True)
-    return StoredTables.of(spark, target).read(("bronze", bronze_name))
+def _stored_table(spark: SparkSession, source_dir: str, layer: str, name: str) -> DataFrame:
+    """One table as a run limited to it and its inputs stores it."""
+    target = fresh_target(spark, "table")
+    refresh(spark, sources_in(source_dir), target, tables=[f"{layer}.{name}"])
+    return StoredTables.of(spark, target).read((layer, name))
 
 
 def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw sales appended to bronze by a checkpointed stream, card numbers included."""
-    return _ingest(spark, source_dir, "transactions")
+    return _stored_table(spark, source_dir, "bronze", "transactions")
 
 
 def ingest_franchises(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingest(spark, source_dir, "franchises")
+    return _stored_table(spark, source_dir, "bronze", "franchises")
 
 
 def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingest(spark, source_dir, "customers")
+    return _stored_table(spark, source_dir, "bronze", "customers")
 
 
 def ingest_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingest(spark, source_dir, "suppliers")
+    return _stored_table(spark, source_dir, "bronze", "suppliers")
 
 
 def ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ingest(spark, source_dir, "reviews")
+    return _stored_table(spark, source_dir, "bronze", "reviews")
+
+
+def store_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed customers, appended to silver under their rules."""
+    return _stored_table(spark, source_dir, "silver", "customers")
+
+
+def store_silver_franchises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed franchises, appended to silver under their rules."""
+    return _stored_table(spark, source_dir, "silver", "franchises")
+
+
+def store_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned and enriched sales, appended to silver in clustered files."""
+    return _stored_table(spark, source_dir, "silver", "transactions")
+
+
+def store_scored_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with a sentiment label, each scored once."""
+    return _stored_table(spark, source_dir, "silver", "reviews_sentiment")
+
+
+def store_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored mart of daily sales per franchise and payment method."""
+    return _stored_table(spark, source_dir, "gold", "daily_sales_by_franchise")
+
+
+def store_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored mart of sales per product."""
+    return _stored_table(spark, source_dir, "gold", "sales_by_product")
+
+
+def store_franchise_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored scorecard of every franchise."""
+    return _stored_table(spark, source_dir, "gold", "franchise_performance")
+
+
+def store_country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored mart of sales per franchise country."""
+    return _stored_table(spark, source_dir, "gold", "sales_by_country")
+
+
+def store_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored value of every buying customer."""
+    return _stored_table(spark, source_dir, "gold", "top_customers")
+
+
+def store_franchise_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored review sentiment per franchise."""
+    return _stored_table(spark, source_dir, "gold", "sentiment_by_franchise")
 
 
 def stored_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,5 +264,3 @@ def streamed_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     location = update_daily_sales(spark, target, stored.location(key), table_schema(spark, key))
     schema = table_schema(spark, ("gold", "daily_sales_by_franchise"))
     return read_stored(spark, location, schema).select(*GROUP_COLUMNS, *MEASURE_COLUMNS)
-
-

@@ -1,10 +1,12 @@
 """The scheduled refresh job: sources through bronze and silver into the marts.
 
 One run drains every source of what is new, appends it to the five bronze and three
-streaming silver tables, rebuilds the five sales marts from silver, then scores the
-reviews and rebuilds the sentiment mart, and stops. Scoring comes last so that a
-failing or slow classifier never holds back the sales tables; its error is raised to
-the caller after they are stored. Rule counts are observed while silver is written.
+streaming silver tables, rebuilds the five sales marts from silver, then scores the new
+reviews and rebuilds the sentiment mart, and stops. Marts whose inputs did not change
+stay as they are. Scoring comes last so that a failing or slow classifier never holds
+back the sales tables; its error is raised to the caller after they are stored. Rule
+counts are observed while silver is written. A run can be limited to chosen tables and
+what they are built from.
 
 ``refresh_full`` rebuilds chosen streaming tables from scratch (with every streaming
 table downstream of them) by giving them a new generation: an empty folder and a new
@@ -20,9 +22,10 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ovenflow.operators.quality import RULES_BY_TABLE
@@ -65,13 +68,21 @@ REBUILT_TABLES: tuple[TableKey, ...] = (
 )
 ALL_TABLES: tuple[TableKey, ...] = STREAMING_TABLES + REBUILT_TABLES
 
-# Streaming tables fed by each streaming table.
-DOWNSTREAM: dict[TableKey, tuple[TableKey, ...]] = {
-    ("bronze", "transactions"): (("silver", "transactions"),),
-    ("bronze", "customers"): (("silver", "customers"),),
-    ("bronze", "franchises"): (("silver", "franchises"),),
-    ("silver", "customers"): (("silver", "transactions"),),
-    ("silver", "franchises"): (("silver", "transactions"),),
+# Scored reviews are appended too, so that each review is scored once.
+APPENDED_TABLES: tuple[TableKey, ...] = STREAMING_TABLES + (("silver", "reviews_sentiment"),)
+
+# What each table past bronze is built from.
+INPUTS: dict[TableKey, tuple[TableKey, ...]] = {
+    ("silver", "customers"): (("bronze", "customers"),),
+    ("silver", "franchises"): (("bronze", "franchises"),),
+    ("silver", "transactions"): (("bronze", "transactions"), ("silver", "franchises"), ("silver", "customers")),
+    ("silver", "reviews_sentiment"): (("bronze", "reviews"),),
+    ("gold", "daily_sales_by_franchise"): (("silver", "transactions"),),
+    ("gold", "sales_by_product"): (("silver", "transactions"),),
+    ("gold", "franchise_performance"): (("silver", "transactions"),),
+    ("gold", "sales_by_country"): (("silver", "transactions"),),
+    ("gold", "top_customers"): (("silver", "transactions"),),
+    ("gold", "sentiment_by_franchise"): (("silver", "reviews_sentiment"), ("silver", "franchises")),
 }
 
 COMMENTS: dict[TableKey, str] = {
@@ -189,31 +200,52 @@ def _schema_of(spark: SparkSession, ddl: str) -> StructType:
 
 
 def _with_downstream(keys: Iterable[TableKey]) -> set[TableKey]:
+    """The chosen appended tables and those built from them."""
+    out = set(keys) & set(APPENDED_TABLES)
+    for key in APPENDED_TABLES:  # inputs come first in this order
+        if out.intersection(INPUTS.get(key, ())):
+            out.add(key)
+    return out
+
+
+def _with_inputs(keys: Iterable[TableKey]) -> set[TableKey]:
+    """The chosen tables and all that they are built from."""
     out: set[TableKey] = set()
     todo = list(keys)
     while todo:
-        k = todo.pop()
-        if k in out:
-            continue
-        out.add(k)
-        todo.extend(DOWNSTREAM.get(k, ()))
+        key = todo.pop()
+        out.add(key)
+        todo.extend(INPUTS.get(key, ()))
     return out
 
 
 def parse_table_names(names: Iterable[str] | None) -> set[TableKey]:
-    """'layer.table' names (or None for all fifteen) as table keys."""
+    """'layer.table' or 'layer' names (or None for all fifteen tables) as table keys."""
     if names is None:
         return set(ALL_TABLES)
     keys = set()
-    for n in names:
-        layer, _, table = n.partition(".")
-        key = (layer, table)
-        if key not in ALL_TABLES:
-            raise ValueError(f"unknown table {n!r}; use layer.table, e.g. silver.customers")
-        keys.add(key)
+    for name in names:
+        found = {(layer, table) for layer, table in ALL_TABLES if name in (layer, f"{layer}.{table}")}
+        if not found:
+            raise ValueError(f"unknown table {name!r}; use layer.table, e.g. silver.customers")
+        keys |= found
     return keys
 
 
+def _recorded(spark: SparkSession, metrics: str) -> tuple[int, int | None]:
+    """Rows that a stored table holds by its recorded batches, and when the last batch was recorded."""
+    try:
+        batches = read_stored(spark, metrics, _schema_of(spark, METRICS_SCHEMA))
+    except AnalysisException:  # nothing was written yet
+        return 0, None
+    kept = batches.groupBy("batch").agg(
+        F.max(F.col("rows_checked") - F.col("rows_dropped")).alias("n"),
+        F.max(F.unix_micros("_metadata.file_modification_time")).alias("at"),
+    )
+    rows, at = kept.agg(F.sum("n"), F.max("at")).first()
+    return int(rows or 0), at
+
+
 def refresh(
     spark: SparkSession,
     sources: Sources,
@@ -222,15 +254,17 @@ def refresh(
     rebuild_from_scratch: Iterable[TableKey] = (),
     scorer=None,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
-    bronze_only: bool = False,
+    tables: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Run one refresh; returns (layer, table_name, rows_written) for all fifteen tables.
+    """Run one refresh; returns (layer, table_name, rows_written) for every table it covers.
 
-    With ``bronze_only`` the run stops after ingesting the sources into bronze and
-    returns the five bronze rows.
+    ``rows_written`` counts the rows appended to streaming tables, and the rows that
+    scored reviews and marts now hold. ``tables`` ('layer.table', or 'layer' for all of
+    one) limits the run to these tables and what they are built from.
 
-    ``rebuild_from_scratch`` lists streaming tables to empty and replay from their
-    whole input (their downstream streaming tables are included automatically).
+    ``rebuild_from_scratch`` lists tables to replay from their whole input, with the
+    tables fed by them; scored reviews and marts are then built anew as well. A new
+    ``scorer`` labels new reviews only, until such a rebuild.
     Only one refresh of a target runs at a time in this process; schedule runs so
     that they do not overlap across processes either.
     """
@@ -239,32 +273,32 @@ def refresh(
         raise RuntimeError(f"a refresh of {target.root} is already running")
     try:
         stats = _run(
-            spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger, bronze_only
+            spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger, _with_inputs(parse_table_names(tables))
         )
     finally:
         lock.release()
-    rows = [(layer, name, int(stats[(layer, name)].rows_written)) for layer, name in ALL_TABLES if (layer, name) in stats]
+    rows = [(layer, name, stats[(layer, name)]) for layer, name in ALL_TABLES if (layer, name) in stats]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")
 
 
-def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -> dict[TableKey, WriteStats]:
+def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dict[TableKey, int]:
     run_id = new_run_id()
     entries = current_entries(spark, target)
     if not entries:
         init_registry(spark, target)
-    fresh = _with_downstream(k for k in rebuild_keys if k in STREAMING_TABLES)
+    fresh = _with_downstream(rebuild_keys | {("silver", "reviews_sentiment")}) if rebuild_keys else set()
     # A version's rows and its progress through its upstream belong together. All versions
     # of a rebuild are announced before it starts, so a run after an interruption goes on
     # with every one of them instead of replaying a new upstream into an old table.
     announced = current_entries(spark, target, with_planned=True)
     generations: dict[TableKey, int] = {}
-    for key in STREAMING_TABLES:
+    for key in APPENDED_TABLES:
         gen = int(announced[key]["generation"]) if key in announced else 0
         if key in fresh and key in announced:
             gen += 1
         generations[key] = gen
 
-    stats: dict[TableKey, WriteStats] = {}
+    stats: dict[TableKey, int] = {}
 
     def stream_entry(key: TableKey) -> dict:
         layer, name = key
@@ -280,23 +314,26 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
             "run_id": run_id,
         }
 
-    record_entries(spark, target, [stream_entry(k) | {"kind": "planned"} for k in STREAMING_TABLES if k in fresh])
+    record_entries(spark, target, [stream_entry(k) | {"kind": "planned"} for k in APPENDED_TABLES if k in fresh])
 
-    def finish(keys: list[TableKey], started: list) -> None:
+    def finish(started: dict[TableKey, tuple[StreamingQuery, WriteStats]]) -> None:
         # Every stream ends before this returns or raises, so none writes after the run.
         errors = []
-        for key, (query, st) in zip(keys, started):
+        for key, (query, written) in started.items():
             try:
                 query.awaitTermination()
             except StreamingQueryException as error:
                 errors.append(f"{key}: {error}")
-            stats[key] = st
+            stats[key] = written.rows_written
         if errors:
             raise RuntimeError("streaming refresh failed: " + "; ".join(errors))
-        new = [stream_entry(k) for k in keys]
-        record_entries(spark, target, new)
-        for k, e in zip(keys, new):
-            publish(spark, target, k[0], k[1], e["location"], table_schema(spark, k), COMMENTS[k])
+        swap_in([stream_entry(key) for key in started])
+
+    def swap_in(written: list[dict]) -> None:
+        record_entries(spark, target, written)
+        for e in written:
+            key = (e["layer"], e["table_name"])
+            publish(spark, target, *key, e["location"], table_schema(spark, key), COMMENTS[key])
 
     clock = time.perf_counter()
 
@@ -306,107 +343,100 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, bronze_only) -
         log.info("refresh %s: %s took %.1f s", run_id, label, now - clock)
         clock = now
 
-    # 1. bronze: five independent streams run side by side
-    bronze_keys = [("bronze", n) for n in BRONZE_TABLES]
-    started = []
-    for key in bronze_keys:
+    def start(key: TableKey, stream: DataFrame, transform=None, rules=()) -> tuple[StreamingQuery, WriteStats]:
         e = stream_entry(key)
-        src = sources[SOURCE_OF_BRONZE[key[1]]]
-        stream = bronze_plan.with_lineage(src.read_stream(spark, max_files), src.qualified_name)
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
-        started.append(
-            append_stream(
-                spark, stream, location=e["location"], checkpoint=e["checkpoint"],
-                metrics_location=e["metrics"], table_name=key[1], cluster_keys=keys, tiebreak=tiebreak,
-            )
+        return append_stream(
+            spark, stream, location=e["location"], checkpoint=e["checkpoint"], metrics_location=e["metrics"],
+            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak,
         )
-    finish(bronze_keys, started)
-    stage_done("bronze")
-    if bronze_only:
-        return stats
 
-    def bronze_stream(name: str) -> DataFrame:
-        e = stream_entry(("bronze", name))
-        return read_stored_stream(spark, e["location"], bronze_schema(name), max_files)
+    def start_silver(bronze_name: str, name: str, transform) -> tuple[StreamingQuery, WriteStats]:
+        location = stream_entry(("bronze", bronze_name))["location"]
+        stream = read_stored_stream(spark, location, bronze_schema(bronze_name), max_files)
+        return start(("silver", name), stream, transform, RULES_BY_TABLE[name])
 
     def stored(key: TableKey) -> DataFrame:
         return read_stored(spark, stream_entry(key)["location"], table_schema(spark, key))
 
+    # 1. bronze: independent streams run side by side
+    started = {}
+    for name in BRONZE_TABLES:
+        if ("bronze", name) in wanted:
+            source = sources[SOURCE_OF_BRONZE[name]]
+            rows = bronze_plan.with_lineage(source.read_stream(spark, max_files), source.qualified_name)
+            started["bronze", name] = start(("bronze", name), rows)
+    finish(started)
+    stage_done("bronze")
+
     # 2. silver dimensions, side by side
-    dim_keys = [("silver", "customers"), ("silver", "franchises")]
-    started = []
-    for key, project in zip(dim_keys, (silver.project_customers, silver.project_franchises)):
-        e = stream_entry(key)
-        started.append(
-            append_stream(
-                spark, bronze_stream(key[1]), location=e["location"], checkpoint=e["checkpoint"],
-                metrics_location=e["metrics"], table_name=key[1], transform=project,
-                rules=RULES_BY_TABLE[key[1]],
-            )
-        )
-    finish(dim_keys, started)
+    projections = {"customers": silver.project_customers, "franchises": silver.project_franchises}
+    finish({
+        ("silver", name): start_silver(name, name, project)
+        for name, project in projections.items() if ("silver", name) in wanted
+    })
     stage_done("silver dimensions")
 
     # 3. the sales fact, joined to the dimensions as stored right now
-    key = ("silver", "transactions")
-    e = stream_entry(key)
-
     def enrich(batch: DataFrame) -> DataFrame:
         return silver.project_transactions(batch, stored(("silver", "franchises")), stored(("silver", "customers")))
 
-    keys, tiebreak = CLUSTERING[key]
-    started = [
-        append_stream(
-            spark, bronze_stream("transactions"), location=e["location"], checkpoint=e["checkpoint"],
-            metrics_location=e["metrics"], table_name="transactions", transform=enrich,
-            rules=RULES_BY_TABLE["transactions"], cluster_keys=keys, tiebreak=tiebreak,
-        )
-    ]
-    finish([key], started)
-    stage_done("silver transactions")
+    if ("silver", "transactions") in wanted:
+        finish({("silver", "transactions"): start_silver("transactions", "transactions", enrich)})
+        stage_done("silver transactions")
 
-    # 4. rebuilt results: sales marts first, then scoring and the sentiment mart
-    def write_rebuilt(key: TableKey, df: DataFrame, rules=()) -> dict:
+    # 4. marts whose inputs changed: sales first, then scoring and the sentiment mart
+    def rebuild_mart(key: TableKey, df: DataFrame, inputs: str) -> dict:
         layer, name = key
         location = f"{target.table_root(layer, name)}/run-{run_id}"
         metrics = target.metrics(layer, name, f"run-{run_id}")
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
         stats[key] = rebuild(
             spark, df, location=location, metrics_location=metrics, table_name=name,
-            rules=rules, cluster_keys=keys, tiebreak=tiebreak,
-        )
-        return {"layer": layer, "table_name": name, "kind": "rebuilt", "location": location,
-                "checkpoint": None, "metrics": metrics, "generation": 0, "run_id": run_id}
-
-    def swap_in(entries_written: list[dict]) -> None:
-        record_entries(spark, target, entries_written)
-        for e in entries_written:
-            key = (e["layer"], e["table_name"])
-            publish(spark, target, key[0], key[1], e["location"], table_schema(spark, key), COMMENTS[key])
-
-    # The five sales marts are independent reads of silver, submitted as concurrent jobs.
-    tx = stored(("silver", "transactions"))
-    marts = {
-        ("gold", "daily_sales_by_franchise"): gold.daily_sales(tx),
-        ("gold", "sales_by_product"): gold.product_sales(tx),
-        ("gold", "franchise_performance"): gold.franchise_scorecard(tx),
-        ("gold", "sales_by_country"): gold.country_sales(tx),
-        ("gold", "top_customers"): gold.customer_value(tx),
-    }
-    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
-        futures = [pool.submit(write_rebuilt, key, df) for key, df in marts.items()]
-        written = [f.result() for f in futures]
-    swap_in(written)
+            cluster_keys=keys, tiebreak=tiebreak,
+        ).rows_written
+        return {"layer": layer, "table_name": name, "kind": "rebuilt", "location": location, "checkpoint": None,
+                "metrics": metrics, "generation": 0, "run_id": run_id, "inputs": inputs}
+
+    def refresh_marts(marts: dict[TableKey, Callable[[], DataFrame]]) -> None:
+        marts = {key: build for key, build in marts.items() if key in wanted}
+        versions = {
+            key: f"{key[1]} {generations[key]} {_recorded(spark, stream_entry(key)['metrics'])[1]}"
+            for key in {i for mart in marts for i in INPUTS[mart]}
+        }
+        stale = {}
+        for key in marts:
+            inputs = ", ".join(versions[i] for i in INPUTS[key])
+            if not rebuild_keys and entries.get(key, {}).get("inputs") == inputs:
+                stats[key] = _recorded(spark, entries[key]["metrics"])[0]
+            else:
+                stale[key] = inputs
+        if stale:
+            # Independent reads of silver, submitted as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=len(stale)) as pool:
+                futures = [pool.submit(rebuild_mart, key, marts[key](), inputs) for key, inputs in stale.items()]
+                swap_in([f.result() for f in futures])
+
+    def sales() -> DataFrame:
+        return stored(("silver", "transactions"))
+
+    refresh_marts({
+        ("gold", "daily_sales_by_franchise"): lambda: gold.daily_sales(sales()),
+        ("gold", "sales_by_product"): lambda: gold.product_sales(sales()),
+        ("gold", "franchise_performance"): lambda: gold.franchise_scorecard(sales()),
+        ("gold", "sales_by_country"): lambda: gold.country_sales(sales()),
+        ("gold", "top_customers"): lambda: gold.customer_value(sales()),
+    })
     stage_done("sales marts")
 
-    reviews_key = ("silver", "reviews_sentiment")
-    reviews = silver.project_reviews(stored(("bronze", "reviews")), scorer)
-    swap_in([write_rebuilt(reviews_key, reviews, RULES_BY_TABLE["reviews_sentiment"])])
-    stage_done("reviews scoring")
-    scored = read_stored(
-        spark, f"{target.table_root(*reviews_key)}/run-{run_id}", table_schema(spark, reviews_key)
-    )
-    swap_in([write_rebuilt(("gold", "sentiment_by_franchise"), gold.franchise_sentiment(scored, stored(("silver", "franchises"))))])
+    reviews = ("silver", "reviews_sentiment")
+    if reviews in wanted:
+        finish({reviews: start_silver("reviews", reviews[1], lambda batch: silver.project_reviews(batch, scorer))})
+        stats[reviews] = _recorded(spark, stream_entry(reviews)["metrics"])[0]
+        stage_done("reviews scoring")
+    refresh_marts({
+        ("gold", "sentiment_by_franchise"): lambda: gold.franchise_sentiment(stored(reviews), stored(("silver", "franchises"))),
+    })
     stage_done("sentiment mart")
     return stats
 
@@ -418,16 +448,17 @@ def refresh_full(
     tables: Iterable[str] | None = None,
     *,
     scorer=None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rebuild the chosen tables ('layer.table', all fifteen by default) from scratch.
 
     Returns (layer, table_name, row_count) for every rebuilt table: the chosen
-    streaming tables, the streaming tables downstream of them, and the seven
-    results that every refresh recomputes.
+    streaming tables, the streaming tables downstream of them, and the scored reviews
+    and six marts, which every rebuild computes anew.
     """
     chosen = parse_table_names(tables)
-    refresh(spark, sources, target, rebuild_from_scratch=chosen, scorer=scorer)
-    rebuilt = _with_downstream(k for k in chosen if k in STREAMING_TABLES) | set(REBUILT_TABLES)
+    refresh(spark, sources, target, rebuild_from_scratch=chosen, scorer=scorer, max_files_per_trigger=max_files_per_trigger)
+    rebuilt = _with_downstream(chosen) | set(REBUILT_TABLES)
     stored = StoredTables.of(spark, target)
     frames = [
         stored.read(key).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

@@ -21,7 +21,7 @@ def layers(spark, sf001):
 
 def test_bronze_round_trip_keeps_every_row(spark, sf0001):
     target = fresh_target(spark, "roundtrip")
-    refresh(spark, sources_in(sf0001), target, bronze_only=True)
+    refresh(spark, sources_in(sf0001), target, tables=["bronze"])
     stored = StoredTables.of(spark, target)
     source = sources_in(sf0001)
     for bronze_name, source_name in [("transactions", "sales_transactions"), ("reviews", "media_customer_reviews"),

@@ -24,7 +24,7 @@ def test_old_files_and_interrupted_rebuilds_keep_row_counts(spark, sf0001):
     before = _counts(spark, target)
 
     # A rebuild that stops after the bronze tables, then an ordinary run.
-    refresh(spark, sources_in(folder), target, rebuild_from_scratch=STREAMING_TABLES, bronze_only=True)
+    refresh(spark, sources_in(folder), target, rebuild_from_scratch=STREAMING_TABLES, tables=["bronze"])
     refresh(spark, sources_in(folder), target)
     assert _counts(spark, target) == before
 
@@ -35,7 +35,7 @@ def test_old_files_and_interrupted_rebuilds_keep_row_counts(spark, sf0001):
     for new in set(glob(f"{sales}/*.parquet")) - known:
         os.utime(new, (time.time() - 10 * 86_400,) * 2)
     for _ in range(2):
-        refresh(spark, sources_in(folder), target, bronze_only=True)
+        refresh(spark, sources_in(folder), target, tables=["bronze"])
         assert _counts(spark, target)["bronze", "transactions"] == before["bronze", "transactions"] + 100
 
 

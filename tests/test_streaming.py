@@ -151,7 +151,7 @@ def test_two_environments_do_not_share_tables(spark, sf0001):
     dev, prod = Target(os.path.join(root, "dev"), "dev_"), Target(os.path.join(root, "prod"), "prod_")
     for t in (dev, prod):
         init_registry(spark, t)
-    refresh(spark, sources_in(sf0001), dev, bronze_only=True)
+    refresh(spark, sources_in(sf0001), dev, tables=["bronze"])
     assert spark.catalog.tableExists("dev_bronze.transactions")
     assert not spark.catalog.tableExists("prod_bronze.transactions")
 
@@ -223,7 +223,7 @@ def test_crash_after_write_does_not_duplicate_rows(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(writer, "_store_metrics", failing_once)
     with pytest.raises(Exception):
-        refresh(spark, sources_in(sf0001), target, bronze_only=True)
+        refresh(spark, sources_in(sf0001), target, tables=["bronze"])
     monkeypatch.setattr(writer, "_store_metrics", real_store)
     refresh(spark, sources_in(sf0001), target)
     layers = BatchLayers.over(spark, sf0001)
@@ -282,3 +282,36 @@ def test_tables_can_be_registered_in_another_catalog_namespace(refreshed, spark)
     names = register_tables(spark, viewer)
     assert len(names) == 15
     assert spark.table(f"{viewer.database('gold')}.sales_by_product").count() == first[("gold", "sales_by_product")]
+
+
+def test_idle_run_writes_no_mart_and_scores_no_review(spark, sf0001):
+    folder = _copy_sources(spark, sf0001)
+    target = fresh_target(spark, "unchanged")
+    first = refresh(spark, sources_in(folder), target).collect()
+    before = StoredTables.of(spark, target).entries
+
+    def unused_model(texts):
+        raise AssertionError("a review was scored again")
+
+    second = refresh(spark, sources_in(folder), target, scorer=unused_model).collect()
+    after = StoredTables.of(spark, target).entries
+    marts = [key for key in before if key[0] == "gold"]
+    assert len(marts) == 6 and all(after[key]["location"] == before[key]["location"] for key in marts)
+    held = [{(r.layer, r.table_name): r.rows_written for r in rows} for rows in (first, second)]
+    assert all(held[0][key] == held[1][key] > 0 for key in [*marts, ("silver", "reviews_sentiment")])
+
+    # New sales change the sales marts only.
+    sales = f"{folder}/sales_transactions.parquet"
+    spark.read.parquet(sales).limit(50).write.mode("append").parquet(sales)
+    refresh(spark, sources_in(folder), target, scorer=unused_model)
+    last = StoredTables.of(spark, target).entries
+    changed = {key[1] for key in marts if last[key]["location"] != before[key]["location"]}
+    assert changed == {key[1] for key in marts} - {"sentiment_by_franchise"}
+
+
+def test_run_limited_to_one_mart_leaves_out_what_it_does_not_need(spark, sf0001):
+    target = fresh_target(spark, "one")
+    rows = refresh(spark, sources_in(sf0001), target, tables=["gold.sentiment_by_franchise"]).collect()
+    assert {f"{r.layer}.{r.table_name}" for r in rows} == {
+        "bronze.reviews", "bronze.franchises", "silver.franchises", "silver.reviews_sentiment", "gold.sentiment_by_franchise",
+    }
