@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", required=True, help="storage root of the environment")
     parser.add_argument("--prefix", default="", help="database name prefix of the environment")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
-    args = parser.parse_args(argv)
+    args = parser.parse_intermixed_args(argv)
 
     spark = build_session("ovenflow-" + args.command)
     sources = sources_in(args.sources)
