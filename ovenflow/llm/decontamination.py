@@ -216,6 +216,13 @@ def overlap_digests(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that repeat no benchmark passage, all columns unchanged."""
-    hit = benchmark_overlap(documents, benchmark, id_col, text_col).where("n_hit > 0").select(F.col(id_col).alias("_hit_id")).distinct()
-    return documents.join(hit, documents[id_col] == hit["_hit_id"], "left_anti")
+    """The documents that repeat no benchmark passage, all columns unchanged.
+
+    Documents are told apart by id and text, so a clean one stays if another with its id
+    goes, and those without an id are judged like any others.
+    """
+    key = F.struct(F.col(id_col).alias("_hit_id"), F.xxhash64(text_col).alias("_hit_hash")).alias("key")
+    overlap = benchmark_overlap(documents.select(key, F.col(text_col).alias("text")), benchmark, "key", "text")
+    hit = overlap.where("n_hit > 0").select("key.*").distinct()
+    same = documents[id_col].eqNullSafe(hit["_hit_id"]) & (F.xxhash64(documents[text_col]) == hit["_hit_hash"])
+    return documents.join(hit, same, "left_anti")

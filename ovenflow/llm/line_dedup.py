@@ -28,15 +28,16 @@ def _line_key(line: str) -> list[Column]:
 
 
 def _occurrences(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """Every line with a word: its document, site, place and key."""
-    lines = documents.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("place", "line"))
-    return lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]")).select("id", "site", "place", *_line_key("line"))
+    """Every line with a word: its document, site, place and key. An id and a hash of the text tell documents apart."""
+    texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(site_col).cast("string").alias("site"), F.col(text_col).cast("string").alias("text"))
+    lines = texts.select("id", "text_hash", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]")).select("id", "text_hash", "site", "place", *_line_key("line"))
 
 
 def _occurrences_of(keys: DataFrame, lines: DataFrame) -> DataFrame:
     """The occurrences of the lines in ``keys``, with its columns."""
     copies = keys.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
-    split = F.pmod(F.xxhash64("id", "place"), F.lit(SPLITS)).cast("int")
+    split = F.pmod(F.xxhash64("id", "text_hash", "place"), F.lit(SPLITS)).cast("int")
     return lines.withColumn("split", split).join(copies, ["key1", "key2", "split"]).drop("split")
 
 
@@ -60,13 +61,14 @@ def deduplicated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: s
     Returns every row with all its columns and ``n_removed_lines``; ``text_col`` has lost
     each line that stands on at least ``min_sites`` sites, unless the document has the
     smallest id among those with the line. Lines are compared without outer blanks; blank
-    lines stay. A null site is no site. A null text stays null. A null id never comes first,
-    and rows that repeat an id are treated alike.
+    lines stay. A null site is no site. A null text stays null. A null id comes after all
+    others, and documents that share the smallest id, or all lack one, each keep the line.
     """
     spread = widespread_lines(documents, id_col, text_col, site_col, min_sites)
-    found = _occurrences_of(spread, _occurrences(documents, id_col, text_col, site_col)).where("id <> first_id")
-    removed = found.groupBy("id").agg(F.collect_set("place").alias("_removed")).withColumnRenamed("id", "_removed_id")
-    lines = documents.join(removed, documents[id_col] == removed["_removed_id"], "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
+    found = _occurrences_of(spread, _occurrences(documents, id_col, text_col, site_col)).where("not id <=> first_id")
+    removed = found.groupBy(F.col("id").alias("_removed_id"), F.col("text_hash").alias("_removed_hash")).agg(F.collect_set("place").alias("_removed"))
+    same = documents[id_col].eqNullSafe(removed["_removed_id"]) & (F.xxhash64(documents[text_col]) == removed["_removed_hash"])
+    lines = documents.join(removed, same, "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
     lines = lines.withColumn("_places", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"))
     left = F.array_join(F.transform("_places", lambda place: F.get("_lines", place)), "\n")
     out = [F.coalesce(left, F.col(text_col)).alias(name) if name == text_col else documents[name] for name in documents.columns]

@@ -131,16 +131,16 @@ def _connecting_links(members: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the members of each group; rows come sorted by group."""
 
     def links(group: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        prints, tables, ids = columns
+        prints, tables = columns
         borders = np.flatnonzero(np.diff(group)) + 1
         starts, stops = np.r_[0, borders], np.r_[borders, len(group)]
         for start, stop in zip(starts[stops - starts > 1], stops[stops - starts > 1]):
             roots = group_links(prints[start:stop].view(np.uint64), tables[start:stop].view(np.uint8).reshape(-1, 8), max_bits)
             linked = np.flatnonzero(roots != np.arange(stop - start))
-            yield ids[start:stop][linked], ids[start:stop][roots[linked]]
+            yield prints[start:stop][linked], prints[start:stop][roots[linked]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.empty(0, np.int64)] * 4
+        held: list[np.ndarray] = [np.empty(0, np.int64)] * 3
         waiting: list[list[np.ndarray]] = []
 
         def complete(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -166,44 +166,63 @@ def _connecting_links(members: DataFrame, max_bits: int) -> DataFrame:
 
 
 def link_classes(classes: DataFrame, max_bits: int = 3, group_rows: int = 20_000) -> DataFrame:
-    """Links (``a``, ``b``) between the ids of distinct fingerprints, enough to connect all
-    that ``max_bits`` or fewer differing bits connect.
+    """Links (``a``, ``b``) between distinct fingerprints, enough to connect all that
+    ``max_bits`` or fewer differing bits connect.
 
-    ``classes`` has ``fingerprint``, each value once, and ``first_id``.
+    ``classes`` has ``fingerprint``, each value once.
     """
-    keyed = classes.select("fingerprint", "first_id", _pivot_table("fingerprint").alias("pivots"), F.explode(_block_keys("fingerprint", max_bits)).alias("key"))
+    keyed = classes.select("fingerprint", _pivot_table("fingerprint").alias("pivots"), F.explode(_block_keys("fingerprint", max_bits)).alias("key"))
     large = keyed.groupBy("key").count().where(F.col("count") > group_rows)
     large = large.select("key", F.ceil(F.col("count") / group_rows * 2).cast("int").alias("parts"))
     own = F.expr("cast(pmod(xxhash64(fingerprint), parts) as int)")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
     dealt = keyed.join(large, "key", "left").select(
-        F.explode(F.when(F.col("parts").isNull(), F.array("key")).otherwise(pairs)).alias("cell"), "fingerprint", "pivots", "first_id"
+        F.explode(F.when(F.col("parts").isNull(), F.array("key")).otherwise(pairs)).alias("cell"), "fingerprint", "pivots"
     )
     return _connecting_links(dealt.repartition("cell").sortWithinPartitions("cell"), max_bits)
 
 
+def _linked_classes(prints: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
+    """Every distinct fingerprint with ``root``, the smallest one that links connect it to."""
+    classes = materialized(prints.select("fingerprint").distinct())
+    components = connected_components(link_classes(classes, max_bits, group_rows))
+    return classes.join(components, classes.fingerprint == components.node, "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3, group_rows: int = 20_000
 ) -> DataFrame:
     """The id column, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
     ``component_id`` is the smallest id that links reach, the document's own included.
-    The id column must hold integers. Texts without words, null ones included, share
-    fingerprint zero and are linked like any others. Rows that repeat an id count as
-    linked. A null id takes part by its text only; if no row of its component has an id,
+    Texts without words, null ones included, share fingerprint zero and are linked like
+    any others. Only texts link documents, so rows that repeat an id may lie apart. A
+    document without id links like any other; if no document of its component has an id,
     ``component_id`` is null. Other columns are not read.
     """
-    prints = materialized(fingerprints(documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words))
-    classes = materialized(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    components = connected_components(link_classes(classes.where("first_id is not null"), max_bits, group_rows))
-    labelled = classes.join(components, classes.first_id == components.node, "left").select("fingerprint", F.coalesce("root", "first_id").alias("component_id"))
-    return prints.join(labelled, "fingerprint").select(
+    prints = materialized(fingerprints(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words))
+    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    linked = materialized(_linked_classes(prints, max_bits, group_rows).join(first, "fingerprint"))
+    labels = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("fingerprint", "component_id")
+    return prints.join(labels, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents with the smallest id of their component, all columns unchanged."""
-    found = near_duplicates(documents, id_col, text_col, shingle_words, max_bits)
-    first = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_first_id")).distinct()
-    return documents.join(first, documents[id_col] == first["_first_id"], "left_semi")
+def without_near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3, group_rows: int = 20_000
+) -> DataFrame:
+    """One document of each component, all columns unchanged.
+
+    The one with the smallest id stays; those without an id come last. Of documents that
+    share this id the one whose text hashes lowest stays, and of equal rows any one.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("row")
+    prints = materialized(fingerprints(documents.select(row, F.col(text_col).alias("text")), "row", "text", shingle_words))
+    rows = prints.groupBy("fingerprint", "row").count().join(_linked_classes(prints, max_bits, group_rows), "fingerprint")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("row.id").alias("last"), "row", "count")).alias("first"))
+    first = materialized(first.select(F.col("first.row.id").alias("_first_id"), F.col("first.row.hash").alias("_first_hash"), F.col("first.count").alias("_rows")))
+    same = documents[id_col].eqNullSafe(first["_first_id"]) & (F.xxhash64(documents[text_col]) == first["_first_hash"])
+    single = documents.join(first.where("_rows = 1"), same, "left_semi")
+    repeated = documents.join(first.where("_rows > 1"), same, "left_semi")
+    return single.union(repeated.withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"]).drop("_hash"))

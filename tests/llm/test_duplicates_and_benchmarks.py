@@ -71,6 +71,16 @@ def test_null_and_repeated_ids_take_part(spark):
     assert rows == [(0, 0), (0, 5), (5, 5), (5, 5)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Also where ids are missing or repeated."""
+    rows = [(None, "a b c d"), (5, "a b c d"), (5, "a b c d"), (5, "other words under a known id"), (None, "quite another text here"), (None, "quite another text here"), (6, "A B C D")]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id bigint, text string, count int")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, "quite another text here"), (5, "a b c d"), (5, "other words under a known id")]
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.root for r in components.connected_components(edges).collect()}
@@ -114,3 +124,10 @@ def test_overlap_equals_brute_force(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()} == clean
     assert {r.n_hit for r in decontamination.overlap_digests(docs, bench.limit(0)).collect()} == {0}
     assert decontamination.overlap_digests(docs.limit(0), bench).count() == 0
+
+
+def test_clean_documents_stay_whatever_their_ids(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (1, f"so {passage} then"), (1, "clean"), (2, None)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    assert sorted((r.doc_id or 0, r.text or "") for r in decontamination.without_benchmark(docs, bench).collect()) == [(0, "clean"), (1, "clean"), (2, "")]

@@ -91,3 +91,9 @@ def test_line_removal_equals_plain_python(spark):
     assert line_dedup.deduplicated_lines(table.limit(0)).count() == 0
     left = {r.doc_id for r in line_dedup.without_repeated_lines(table).collect()}
     assert 502 not in left and 500 in left
+
+
+def test_lines_of_documents_that_share_an_id(spark):
+    docs = [(1, "Shared.", "a"), (7, "Own.\nShared.", "b"), (7, "Shared.\nKept.", "c"), (None, "Shared.\nMine.", "d"), (None, "Yours.\nShared.", "e")]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
+    assert {r.source: r.text for r in line_dedup.deduplicated_lines(table).collect()} == {"a": "Shared.", "b": "Own.", "c": "Kept.", "d": "Mine.", "e": "Yours."}
