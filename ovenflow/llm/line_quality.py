@@ -28,6 +28,16 @@ BOILERPLATE_PHRASES = (
     "terms of service",
     "terms of use",
 )
+_NOTICE = "(?i)" + "|".join(BOILERPLATE_PHRASES)
+#: Words that a phrase speaks for at most, so that prose without full stops isn't taken for one notice.
+_NOTICE_WORDS = 12
+
+
+def _mostly_notices(line: Column, words: Column) -> Column:
+    """Whether sentences with a notice have at least half of the line's words."""
+    sentences = F.filter(F.split(line, "(?<=[.!?。！？])"), lambda sentence: sentence.rlike(_NOTICE))
+    spoken_for = lambda sentence: F.least(F.regexp_count(sentence, F.lit("[^\\x20\\x09-\\x0D]+")), _NOTICE_WORDS * F.regexp_count(sentence, F.lit(_NOTICE)))
+    return line.rlike(_NOTICE) & (2 * F.aggregate(sentences, F.lit(0), lambda n, sentence: n + spoken_for(sentence)) >= words)
 
 
 def failing_line(line: Column) -> Column:
@@ -36,14 +46,14 @@ def failing_line(line: Column) -> Column:
     - punctuation: every third word or more ends in a run of symbols, or a line of fewer
       than five words doesn't end as a sentence does;
     - navigation: separators stand between groups of at most four words;
-    - boilerplate: the line has one of BOILERPLATE_PHRASES.
+    - boilerplate: sentences with one of BOILERPLATE_PHRASES make up half of the line or
+      more. Prose that mentions one stays whole.
     """
     words = F.regexp_count(line, F.lit("[^\\x20\\x09-\\x0D]+"))
     runs = F.regexp_count(line, F.lit("[#*$%&!?~=_<>^]{2,}"))
     separators = F.regexp_count(line, F.lit("[|»›•·]"))
     sentence = line.rlike("[.!?…:;。！？][\"'’”»)\\]]*[\\x20\\x09-\\x0D]*$")
-    notice = line.rlike("(?i)" + "|".join(BOILERPLATE_PHRASES))
-    failed = ((runs >= 2) & (3 * runs >= words)) | (~sentence & (words < 5)) | ((separators > 0) & (words <= 5 * separators)) | notice
+    failed = ((runs >= 2) & (3 * runs >= words)) | (~sentence & (words < 5)) | ((separators > 0) & (words <= 5 * separators)) | _mostly_notices(line, words)
     return (words > 0) & failed
 
 

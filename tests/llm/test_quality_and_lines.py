@@ -57,6 +57,17 @@ def test_cleaning_keeps_columns_and_prose(spark):
     assert line_quality.cleaned_documents(docs.limit(0)).count() == 0
 
 
+def test_prose_may_mention_a_notice(spark):
+    # Invented prose, with and without full stops, and invented notices.
+    prose = " ".join(f"Sentence {i} tells of loaf w{i} and oven v{i}." for i in range(60))
+    mention = " The album was released under the name Rye, and its privacy policy is a song. "
+    unbroken = prose.replace(".", "") + mention.replace(".", "") + "and so it ends."
+    notices = ["This text is released under the terms of a free licence.", "All rights reserved. See our terms of use and our privacy policy before you read on."]
+    texts = [prose + mention + "It sold well.", unbroken, *(f"{prose}\n{notice}" for notice in notices)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in line_quality.cleaned_documents(docs).collect()} == {0: texts[0], 1: unbroken, 2: prose, 3: prose}
+
+
 def test_labelled_documents_are_told_apart(spark, sf001):
     """Documents that people found good pass; poor ones don't."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
