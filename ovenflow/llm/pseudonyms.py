@@ -21,12 +21,15 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 EMAIL = "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
 IP_ADDRESS = f"(?<![0-9.]){_OCTET}(?:\\.{_OCTET}){{3}}(?![0-9]|\\.[0-9])"
 ISO_DATE = "(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-DAY_FIRST_DATE = "(?<![0-9./])[0-9]{2}([./])[0-9]{2}\\1(?:19|20)[0-9]{2}(?![0-9/])"
+DAY_FIRST_DATE = "(?<![0-9./])[0-9]{2}(?:/[0-9]{2}/|\\.[0-9]{2}\\.)(?:19|20)[0-9]{2}(?![0-9/])"
 SOCIAL_SECURITY = "(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 PHONE = "(?<![0-9])(?:\\+[0-9]{1,3}[ .-]?)?(?:\\([0-9]{3}\\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = "(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-#: The day-first pattern refers back to its first group, so it stands first.
-ANY_VALUE = "|".join((DAY_FIRST_DATE, EMAIL, IP_ADDRESS, ISO_DATE, SOCIAL_SECURITY, PHONE, CARD))
+_NO_CARD = "|".join((DAY_FIRST_DATE, EMAIL, IP_ADDRESS, ISO_DATE, SOCIAL_SECURITY, PHONE))
+#: Groups of digits up to the next other value; card numbers may stand anywhere among them.
+CARD_RUN = f"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{_NO_CARD})[0-9]++)*+"
+ANY_VALUE = f"{_NO_CARD}|{CARD_RUN}"
+#: Lengths of card numbers, the usual ones first.
+_CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
 
 #: Dates from 1900 to 2099 count as days from the first one.
 _FIRST_DAY, _DAY_SIDES = "1900-01-01", (319, 229)
@@ -78,11 +81,35 @@ def _refilled(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(form, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(digits, place(i), F.lit(1))).otherwise(c)), "")
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
+
+
+def _cards_apart(run: Column, lengths: tuple[int, ...] = _CARD_LENGTHS) -> Column:
+    """A run of digit groups in parts, so that each valid card number of whole groups is one."""
+    if not lengths:
+        return F.array(run)
+    # The lookahead finds numbers that overlap, too.
+    found = F.regexp_extract_all(run, F.lit(f"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{lengths[0] - 1}}})(?![0-9]))"), F.lit(1))
+    cards = F.transform(F.filter(found, _is_card), lambda card: F.concat(F.lit("|"), card))
+    # (?!) never matches, for runs without a card.
+    pattern = F.concat(F.lit("(?<![0-9])(?:(?!)"), F.array_join(cards, ""), F.lit(")(?![0-9])"))
+    parts = lambda between, card: F.concat(_cards_apart(between, lengths[1:]), F.array_compact(F.array(card)))
+    return F.flatten(F.zip_with(F.split(run, pattern), F.regexp_extract_all(run, pattern, F.lit(0)), parts))
+
+
+def _parts(value: Column) -> Column:
+    """What ANY_VALUE matched, as single values and the digits between them."""
+    run = value.rlike("^[0-9](?:[ -]?[0-9]){12}[0-9 -]*+$")
+    return F.when(run & ~_is_card(value) & value.rlike("[ -]"), _cards_apart(value)).otherwise(F.array(value))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     changed = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, F.lit("card"))
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: F.call_function("luhn_check", F.concat(changed, c.cast("string"))))
-    return F.when(F.call_function("luhn_check", digits), _refilled(value, F.concat(changed, F.get(check, F.lit(0)).cast("string")))).otherwise(value)
+    return F.when(_is_card(value), _refilled(value, F.concat(changed, F.get(check, F.lit(0)).cast("string")))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -128,7 +155,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ANY_VALUE matches."""
+    """The pseudonym of one value; other digits stay."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(value.contains("@"), _email(value, key))
@@ -153,9 +180,10 @@ def pseudonymized(documents: DataFrame, key: str, id_col: str = "doc_id", text_c
     found = documents.select(id_col, F.col(text_col).cast("string").alias("text")).select(
         id_col, "text", F.regexp_extract_all("text", F.lit(ANY_VALUE), F.lit(0)).alias("_old"), F.split("text", ANY_VALUE).alias("_between")
     )
-    changed = found.withColumn("_new", F.transform("_old", lambda value: pseudonym(value, key)))
-    pieces = F.zip_with("_between", "_new", lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
-    n_replaced = F.size(F.filter(F.zip_with("_old", "_new", lambda old, new: old != new), lambda differs: differs))
+    found = found.withColumn("_old", F.transform("_old", _parts))
+    changed = found.withColumn("_new", F.transform("_old", lambda parts: F.transform(parts, lambda value: pseudonym(value, key))))
+    pieces = F.zip_with("_between", "_new", lambda between, new: F.concat(between, F.coalesce(F.array_join(new, ""), F.lit(""))))
+    n_replaced = F.size(F.filter(F.zip_with(F.flatten("_old"), F.flatten("_new"), lambda old, new: old != new), lambda differs: differs))
     return changed.select(
         id_col,
         F.greatest(F.lit(0), n_replaced).cast("bigint").alias("n_replaced"),

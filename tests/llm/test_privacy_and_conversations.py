@@ -46,6 +46,20 @@ def test_other_text_stays(spark):
     assert {r.n_replaced for r in rows.values()} == {0}
 
 
+def test_cards_among_other_digits_change(spark):
+    # Made-up card numbers and neighbours; {} stands for a card.
+    card, amex = "4417 7442 8035 1547", "3782 822463 10005"
+    forms = ["{} 12/25", "{} 123", "2 {}", "1234567 {}", "25 {} 12 25 123", "{} 1234 5678", "2 {} 9"]
+    rows = replaced(spark, [f"Paid {form.format(number)}." for number in (card, card.replace(" ", ""), amex) for form in forms])
+    alone = {number: replaced(spark, [number])[0].text for number in (card, card.replace(" ", ""), amex)}
+    expected = [f"Paid {form.format(new)}." for new in alone.values() for form in forms]
+    assert [rows[i].text for i in range(len(expected))] == expected
+    assert {r.n_replaced for r in rows.values()} == {1}
+    both = replaced(spark, [f"{card} {amex} 7", f"{card} 1980-02-29", f"{card} 415-555-2671", f"{card} 31/12/1999"])
+    assert [both[i].n_replaced for i in range(4)] == [2] * 4
+    assert both[0].text == f"{alone[card]} {alone[amex]} 7"
+
+
 def test_network_is_a_permutation(spark):
     numbers = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), 319, 229, "k", F.lit("t")).alias("n"))
     assert numbers.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()[:] == (319 * 229, 0, 319 * 229 - 1)
