@@ -9,12 +9,14 @@ conversation is then put in order by threads, with all quotations taken out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ovenflow.llm.common import materialized
 
 _QUOTE_MARKS = "^(?:[ \\t]*>)+[ \\t]?"
+_TURNS_IN_RANGE = 64
 
 
 def _lines(text: str) -> Column:
@@ -40,8 +42,37 @@ def _normalized(body: Column) -> Column:
 
 
 def _fingerprints(body: Column) -> Column:
-    """Hashes of a whole passage and of each of its lines, so that a part of a message can be recognised."""
-    return F.array_distinct(F.transform(F.filter(F.transform(F.concat(F.array(body), F.split(body, "\n")), _normalized), lambda part: part != ""), lambda part: F.xxhash64(part)))
+    """Hashes of a whole passage, of its pairs of neighbouring lines and of each line, so that
+    a part of a message can be recognised; each with its first line and number of lines."""
+    piece = lambda start, n, text: F.struct(start.cast("int").alias("start"), n.cast("int").alias("n"), F.xxhash64(text).alias("passage"))
+
+    def pieces(lines: Column) -> Column:
+        whole = F.array(piece(F.lit(0), F.size(lines), F.array_join(lines, " ")))
+        single = F.transform(lines, lambda line, i: piece(i, F.lit(1), line))
+        pairs = F.transform(F.slice(lines, 1, F.size(lines) - 1), lambda line, i: piece(i, F.lit(2), F.concat_ws(" ", line, F.get(lines, i + 1))))
+        return F.when(F.size(lines) > 2, F.concat(whole, pairs, single)).when(F.size(lines) > 1, F.concat(whole, single)).when(F.size(lines) > 0, whole)
+
+    filled = F.filter(F.transform(F.split(body, "\n"), _normalized), lambda line: line != "")
+    return F.get(F.transform(F.array(filled), pieces), F.lit(0))
+
+
+def _latest_origins(said: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The rows of ``quoted`` whose passage was said in an earlier turn, with the latest such turn as ``origin``.
+
+    A running maximum over the turns finds it without pairing messages. It runs within
+    ranges of turns, and each range starts with the maximum of those before it, so a
+    passage that a long conversation repeats is spread over tasks.
+    """
+    numeric = isinstance(said.schema["turn"].dataType, NumericType)
+    span = F.floor(F.col("turn") / _TURNS_IN_RANGE).cast("bigint") if numeric else F.lit(0).cast("bigint")
+    events = said.withColumn("origin", F.col("turn")).unionByName(quoted, allowMissingColumns=True)
+    events = events.where("conversation is not null and turn is not null").distinct().withColumn("span", span)
+    before = Window.partitionBy("conversation", "passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("conversation", "passage", "span").agg(F.max("origin").alias("last")).withColumn("origin", F.max("last").over(before))
+    events = events.unionByName(carried.where("origin is not null").drop("last").withColumn("turn", F.col("origin")), allowMissingColumns=True)
+    # Of one turn, quotations come first: they don't quote their own message.
+    so_far = Window.partitionBy("conversation", "passage", "span").orderBy("turn", F.col("origin").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("origin", F.max("origin").over(so_far)).where("place is not null and origin is not null")
 
 
 def _threads(replies: DataFrame) -> DataFrame:
@@ -67,7 +98,7 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
     message that opened the thread), the turn and role columns, ``reply_to`` (turn of the
     message answered, or null) and ``text``. A message answers the latest of the earlier
     messages it quotes with the fewest quote marks. Where a passage stands in several
-    messages, the first is its origin. Within a thread messages keep their turns' order, so
+    earlier messages, the latest is its origin. Within a thread messages keep their turns' order, so
     each follows the one it answers. A message that quotes nothing known opens a thread. A
     null text counts as empty; rows with a null conversation or turn are kept, unlinked.
     Repeated turns are linked alike.
@@ -82,12 +113,14 @@ def reply_ordered(messages: DataFrame, conversation_col: str = "conv_id", turn_c
     # Stored, as the steps below read it three times.
     parsed = materialized(parsed.select("conversation", "turn", "role", F.trim(own, F.lit(" \t\r\n")).alias("text"), quotes.alias("quotes")))
 
-    origins = parsed.select("conversation", "turn", F.explode(_fingerprints(F.col("text"))).alias("passage"))
-    # One row for each passage of a conversation, however often it is said again.
-    origins = origins.groupBy("conversation", "passage").agg(F.min("turn").alias("origin"))
-    quoted = parsed.select("conversation", "turn", F.explode("quotes").alias("quote"))
-    quoted = quoted.select("conversation", "turn", "quote.level", F.explode(_fingerprints(F.col("quote.body"))).alias("passage"))
-    replies = quoted.join(origins, ["conversation", "passage"]).where("origin < turn").groupBy("conversation", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "origin")).alias("reply_to"))
+    said = parsed.select("conversation", "turn", F.explode(_fingerprints(F.col("text"))).alias("piece")).select("conversation", "turn", "piece.passage")
+    quoted = parsed.select("conversation", "turn", F.posexplode("quotes").alias("place", "quote"))
+    quoted = quoted.select("conversation", "turn", "place", "quote.level", F.explode(_fingerprints(F.col("quote.body"))).alias("piece"))
+    found = _latest_origins(said, quoted.select("conversation", "turn", "place", "level", "piece.*"))
+    # A quoted line comes from where most of its neighbours stand with it, not from a later message that happens to repeat it.
+    found = found.withColumn("line", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)))
+    found = found.groupBy("conversation", "turn", "place", "level", "line").agg(F.max_by("origin", F.struct("n", "origin")).alias("origin"))
+    replies = found.groupBy("conversation", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "origin")).alias("reply_to"))
 
     replies = materialized(replies)
     linked = parsed.join(replies, ["conversation", "turn"], "left").join(_threads(replies), ["conversation", "turn"], "left")

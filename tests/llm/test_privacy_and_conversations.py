@@ -105,3 +105,11 @@ def test_a_long_thread_is_followed_to_its_start(spark):
     turns = [(7, 0, "user", "Message 0.")] + [(7, i, "user", f"> Message {i - 1}.\nMessage {i}.") for i in range(1, 90)]
     rows = quotations.reply_ordered(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
     assert [(r.turn, r.thread, r.reply_to) for r in rows] == [(i, 0, i - 1 if i else None) for i in range(90)]
+
+
+def test_repeated_messages_are_told_apart(spark):
+    # An invented conversation in which short messages come again, some of them much later.
+    said = {0: "Hello.", 2: "Thanks.", 3: "At six.\nThanks.", 8: "Thanks.", 9: "> Thanks.\nWelcome.", 10: "> At six.\n> Thanks.\nGood.", 11: "> Thanks.\nThanks.", 200: "> Thanks.\nStill.", 300: "Thanks.", 301: "> Thanks.\nSure.", 400: "> Hello.\nHello.", 401: "One.\nTwo.\nThree.", 402: "Two.", 403: "> One.\n> Two.\nFour."}
+    table = spark.createDataFrame([(1, turn, "user", text) for turn, text in said.items()], "conv_id bigint, turn int, role string, text string")
+    links = {r.turn: (r.thread, r.reply_to) for r in quotations.reply_ordered(table).collect() if r.reply_to is not None}
+    assert links == {9: (8, 8), 10: (3, 3), 11: (8, 8), 200: (8, 11), 301: (300, 300), 400: (0, 0), 403: (401, 401)}
