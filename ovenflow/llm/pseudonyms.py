@@ -21,10 +21,10 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 EMAIL = "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]++@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
 IP_ADDRESS = f"(?<![0-9.]){_OCTET}(?:\\.{_OCTET}){{3}}(?![0-9]|\\.[0-9])"
 ISO_DATE = "(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-DAY_FIRST_DATE = "(?<![0-9./])[0-9]{2}(?:/[0-9]{2}/|\\.[0-9]{2}\\.)(?:19|20)[0-9]{2}(?![0-9/])"
+WRITTEN_DATE = "(?<![0-9./])[0-9]{2}(?:/[0-9]{2}/|\\.[0-9]{2}\\.)(?:19|20)[0-9]{2}(?![0-9/])"
 SOCIAL_SECURITY = "(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
-PHONE = "(?<![0-9])(?:\\+[0-9]{1,3}[ .-]?)?(?:\\([0-9]{3}\\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-_NO_CARD = "|".join((DAY_FIRST_DATE, EMAIL, IP_ADDRESS, ISO_DATE, SOCIAL_SECURITY, PHONE))
+PHONE = "(?<![0-9])(?:\\+[0-9]{1,3}[ .-]?)?(?:\\([0-9]{3}\\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+_NO_CARD = "|".join((WRITTEN_DATE, EMAIL, IP_ADDRESS, ISO_DATE, SOCIAL_SECURITY, PHONE))
 #: Groups of digits up to the next other value; card numbers may stand anywhere among them.
 CARD_RUN = f"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{_NO_CARD})[0-9]++)*+"
 ANY_VALUE = f"{_NO_CARD}|{CARD_RUN}"
@@ -128,10 +128,22 @@ def _ip_address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, form: str, key: str) -> Column:
+    """Another date in the same form; null if ``value`` is none."""
     first = F.lit(_FIRST_DAY).cast("date")
     day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-    changed = F.date_add(first, permuted(F.datediff(day, first).cast("bigint"), *_DAY_SIDES, key, F.lit("date")).cast("int"))
-    return F.coalesce(F.date_format(changed, form), value)
+    turn = lambda n: permuted(n, *_DAY_SIDES, key, F.lit("date"))
+    changed = turn(F.datediff(day, first).cast("bigint"))
+    if form.startswith("MM"):
+        # Permuted on until the day can't be a month, so that the result isn't read day-first
+        # and no two dates meet. Over a third of all days can; 64 turns are never used up.
+        settled = lambda n: F.dayofmonth(F.date_add(first, n.cast("int"))) > 12
+        changed = F.aggregate(F.sequence(F.lit(1), F.lit(64)), changed, lambda n, _: F.when(settled(n), n).otherwise(turn(n)))
+    return F.date_format(F.date_add(first, changed.cast("int")), form)
+
+
+def _day_or_month_first(value: Column, separator: str, key: str) -> Column:
+    """Dates are read day-first, and month-first if that gives none."""
+    return F.coalesce(*(_date(value, separator.join(form), key) for form in (("dd", "MM", "yyyy"), ("MM", "dd", "yyyy"))), value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -160,8 +172,8 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), _email(value, key))
         .when(whole(IP_ADDRESS), _ip_address(value, key))
-        .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
-        .when(whole(DAY_FIRST_DATE), F.when(value.contains("/"), _date(value, "dd/MM/yyyy", key)).otherwise(_date(value, "dd.MM.yyyy", key)))
+        .when(whole(ISO_DATE), F.coalesce(_date(value, "yyyy-MM-dd", key), value))
+        .when(whole(WRITTEN_DATE), F.when(value.contains("/"), _day_or_month_first(value, "/", key)).otherwise(_day_or_month_first(value, ".", key)))
         .when(whole(SOCIAL_SECURITY), _refilled(value, _permuted_digits(_digits(value), key, F.lit("ssn"))))
         .when(whole(PHONE), _phone(value, key))
         .otherwise(_card(value, key))

@@ -13,7 +13,7 @@ def luhn(number):
 
 
 # Made-up personal values, each alone in a sentence.
-VALUES = ["4417 7442 8035 1547", "4417744280351547", "+1 (132) 555-1352", "415-555-2671", "153.207.106.222", "una.b-89@mail7.example.com", "1980-02-29", "31/12/1999", "01.02.2003", "123-45-6789"]
+VALUES = ["4417 7442 8035 1547", "4417744280351547", "+1 (132) 555-1352", "415-555-2671", "555 123 4567", "+1 555 123 4567", "12/31/1999", "02.29.2000", "153.207.106.222", "una.b-89@mail7.example.com", "1980-02-29", "31/12/1999", "01.02.2003", "123-45-6789"]
 LEFT_ALONE = ["9000426309966109", "1980-02-30", "31.02.1999", "999.1.1.1", "2024", "3.14159", "000-12-3456"]
 
 
@@ -60,6 +60,14 @@ def test_cards_among_other_digits_change(spark):
     assert both[0].text == f"{alone[card]} {alone[amex]} 7"
 
 
+def test_month_first_dates_stay_apart(spark):
+    # Made-up dates: every day of two years that can only be read month-first.
+    dates = [f"{month:02}/{day}/{year}" for year in (1999, 2000) for month in range(1, 13) for day in range(13, 29)]
+    new = [r.text for r in replaced(spark, dates).values()]
+    assert len(set(new)) == len(dates)
+    assert all(int(date[:2]) <= 12 < int(date[3:5]) for date in new)
+
+
 def test_network_is_a_permutation(spark):
     numbers = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), 319, 229, "k", F.lit("t")).alias("n"))
     assert numbers.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()[:] == (319 * 229, 0, 319 * 229 - 1)
