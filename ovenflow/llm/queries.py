@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ovenflow.llm import byte_bpe, decontamination, line_dedup, line_quality, pseudonyms, simhash, token_counts, url_filter, warc
+from ovenflow.llm import byte_bpe, decontamination, line_dedup, line_quality, pseudonyms, simhash, source_mixing, token_counts, url_filter, warc
 
 #: Site rules; the longest that fits decides.
 SITE_RULES = (
@@ -23,6 +24,10 @@ SITE_RULES = (
 )
 
 
+#: Weights of the sources of a mixture, in turn.
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
 def rank_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -74,3 +79,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "set a secret key here") -> DataFrame:
     """The documents' texts with personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymized(_table(spark, folder, "documents"), key)
+
+
+def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture of weighted sources, half as large again as the documents, takes from each."""
+    plan = source_mixing.plan_mixture(_table(spark, folder, "documents"), SOURCE_WEIGHTS, share=1.5, max_copies=2)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
