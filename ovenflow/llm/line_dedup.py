@@ -55,24 +55,32 @@ def widespread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return materialized(found.drop("sites"))
 
 
+def _with_lines_left(documents: DataFrame, id_col: str, text_col: str, site_col: str, min_sites: int) -> DataFrame:
+    """Each document as the struct ``row``, with ``left`` (its text without repeated lines) and ``n_removed``."""
+    spread = widespread_lines(documents, id_col, text_col, site_col, min_sites)
+    found = _occurrences_of(spread, _occurrences(documents, id_col, text_col, site_col)).where("not id <=> first_id")
+    removed = found.groupBy("id", "text_hash").agg(F.collect_set("place").alias("removed"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(text_col).alias("row_hash"))
+    same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash"))
+    lines = rows.join(removed, same, "left").withColumn("lines", F.when(F.col("removed").isNotNull(), F.split("text", "\n")))
+    lines = lines.withColumn("places", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"))
+    left = F.array_join(F.transform("places", lambda place: F.get("lines", place)), "\n")
+    return computed_once(lines.select("row", F.coalesce(left, "text").alias("left"), F.greatest(F.lit(0), F.size("removed")).cast("bigint").alias("n_removed")))
+
+
 def deduplicated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 5) -> DataFrame:
     """The documents without the lines that other documents keep for them.
 
-    Returns every row with all its columns and ``n_removed_lines``; ``text_col`` has lost
-    each line that stands on at least ``min_sites`` sites, unless the document has the
-    smallest id among those with the line. Lines are compared without outer blanks; blank
-    lines stay. A null site is no site. A null text stays null. A null id comes after all
-    others, and documents that share the smallest id, or all lack one, each keep the line.
+    Returns every row with all its columns and ``n_removed_lines``, which takes the place of a
+    column of that name; ``text_col`` has lost each line that stands on at least ``min_sites``
+    sites, unless the document has the smallest id among those with the line. Lines are
+    compared without outer blanks; blank lines stay. A null site is no site. A null text stays
+    null. A null id comes after all others, and documents that share the smallest id, or all
+    lack one, each keep the line.
     """
-    spread = widespread_lines(documents, id_col, text_col, site_col, min_sites)
-    found = _occurrences_of(spread, _occurrences(documents, id_col, text_col, site_col)).where("not id <=> first_id")
-    removed = found.groupBy(F.col("id").alias("_removed_id"), F.col("text_hash").alias("_removed_hash")).agg(F.collect_set("place").alias("_removed"))
-    same = documents[id_col].eqNullSafe(removed["_removed_id"]) & (F.xxhash64(documents[text_col]) == removed["_removed_hash"])
-    lines = documents.join(removed, same, "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), F.split(text_col, "\n")))
-    lines = lines.withColumn("_places", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed"))
-    left = F.array_join(F.transform("_places", lambda place: F.get("_lines", place)), "\n")
-    out = [F.coalesce(left, F.col(text_col)).alias(name) if name == text_col else documents[name] for name in documents.columns]
-    return computed_once(lines.select(*out, F.greatest(F.lit(0), F.size("_removed")).cast("bigint").alias("n_removed_lines")))
+    found = _with_lines_left(documents, id_col, text_col, site_col, min_sites)
+    columns = [(F.col("left") if name == text_col else F.col("row")[name]).alias(name) for name in documents.columns if name != "n_removed_lines"]
+    return found.select(*columns, F.col("n_removed").alias("n_removed_lines"))
 
 
 def line_removals(documents: DataFrame) -> DataFrame:
@@ -80,12 +88,14 @@ def line_removals(documents: DataFrame) -> DataFrame:
     return deduplicated_lines(documents).select("doc_id", "n_removed_lines", "text")
 
 
-def without_repeated_lines(documents: DataFrame, text_col: str = "text") -> DataFrame:
+def without_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", min_sites: int = 5) -> DataFrame:
     """The documents after line removal, columns as before; those left without a word are gone.
 
     ``n_chars``, if there, counts the text anew.
     """
-    left = deduplicated_lines(documents).where(f"n_removed_lines = 0 or `{text_col}` rlike '[^\\\\x20\\\\x09-\\\\x0D]'").drop("n_removed_lines")
-    if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.length(text_col).cast(documents.schema["n_chars"].dataType))
-    return left
+    found = _with_lines_left(documents, id_col, text_col, site_col, min_sites).where((F.col("n_removed") == 0) | F.col("left").rlike("[^\\x20\\x09-\\x0D]"))
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns[text_col] = F.col("left")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("left").cast(documents.schema["n_chars"].dataType)
+    return found.select(*(value.alias(name) for name, value in columns.items()))

@@ -225,4 +225,6 @@ def without_near_duplicates(
     same = documents[id_col].eqNullSafe(first["_first_id"]) & (F.xxhash64(documents[text_col]) == first["_first_hash"])
     single = documents.join(first.where("_rows = 1"), same, "left_semi")
     repeated = documents.join(first.where("_rows > 1"), same, "left_semi")
-    return single.union(repeated.withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"]).drop("_hash"))
+    # Any one row of equal texts, as a struct, so that no name clashes with a column.
+    one = repeated.groupBy(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash")).agg(F.first(F.struct("*")).alias("_row"))
+    return single.union(one.select(*(F.col("_row")[name].alias(name) for name in documents.columns)))

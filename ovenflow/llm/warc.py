@@ -35,17 +35,22 @@ _DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def train_dictionary(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", dictionary_bytes: int = 65_536, samples: int = 1_000, sample_bytes: int = 16_384) -> bytes:
-    """A dictionary built from at most ``samples`` pages, chosen by hash, and ``sample_bytes`` of each.
+def train_dictionary(rows: DataFrame, date: str, dictionary_bytes: int = 65_536, samples: int = 1_000, sample_bytes: int = 16_384) -> bytes:
+    """A dictionary built from the records of at most ``samples`` pages, chosen by hash.
 
-    Too few pages to train on serve as the dictionary themselves; no pages give an empty one.
+    ``rows`` has ``page_id``, ``url`` and ``payload``. A record enters with its headers and at
+    most ``sample_bytes`` of its payload, from a place that hashing decides, so markup from any
+    part of a page is learnt. Too few records to train on serve as the dictionary themselves;
+    no pages give an empty one.
     """
-    filled = pages.where(f"length(`{html_col}`) > 0").select(F.xxhash64(id_col).alias("place"), F.col(html_col).cast("binary").alias("payload"))
+    filled = rows.where("length(payload) > 0").withColumn("place", F.xxhash64("page_id"))
     # Tasks first send their lowest hashes alone, and then only the chosen pages' content.
     last = filled.select("place").orderBy("place").limit(samples).agg(F.max("place")).first()[0]
-    chosen = filled.where(F.col("place") <= F.lit(last)).select("place", F.substring("payload", 1, sample_bytes).alias("payload")).limit(samples)
+    start = F.pmod("place", F.greatest(F.lit(1), F.length("payload") - sample_bytes + 1)).cast("int")
+    part = F.substring("payload", start + 1, F.lit(sample_bytes)).alias("part")
+    chosen = filled.where(F.col("place") <= F.lit(last)).select("place", "page_id", "url", part).limit(samples)
     separator = _SEPARATOR.encode()
-    texts = [bytes(row.payload).replace(separator, b"") for row in sorted(chosen.collect())]
+    texts = [warc_record(row.page_id, row.url, bytes(row.part), None, date).replace(separator, b"") for row in sorted(chosen.collect(), key=lambda row: (row.place, row.part))]
     try:
         dictionary = zstandard.train_dictionary(dictionary_bytes, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -95,8 +100,19 @@ def parse_record(record: bytes) -> dict:
 
 
 def _frame(compressors: list[zstandard.ZstdCompressor], record: bytes) -> bytes:
-    """The record as a frame that doesn't happen to contain the separator."""
-    return next(frame for c in compressors if _SEPARATOR.encode() not in (frame := c.compress(record)))
+    """The record as a frame that doesn't happen to contain the separator.
+
+    If each compressor's frame does, as with an incompressible payload that has it, the record
+    becomes two frames, cut inside the separator. A frame's first byte isn't part of it, so it
+    can't arise between them.
+    """
+    separator = _SEPARATOR.encode()
+    for compressor in compressors:
+        if separator not in (frame := compressor.compress(record)):
+            return frame
+    found = record.find(separator)
+    cut = found + len(separator) // 2 if found >= 0 else len(record) // 2
+    return _frame(compressors, record[:cut]) + _frame(compressors, record[cut:])
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date: str | None = None) -> None:
@@ -114,7 +130,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     first = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     records = rows.join(first, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
-    dictionary = train_dictionary(pages, html_col, id_col)
+    dictionary = train_dictionary(rows, date)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -147,7 +163,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in slices(batches):
-            yield pa.RecordBatch.from_pylist([parse_record(reader.decompress(frame)) for frame in batch.column(0).to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([parse_record(reader.stream_reader(frame, read_across_frames=True).read()) for frame in batch.column(0).to_pylist()], schema)
 
     ddl = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string" + ", payload binary" * with_payload
     return frames.where(~leading).mapInArrow(run, ddl)

@@ -131,3 +131,10 @@ def test_clean_documents_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame([(None, passage), (None, "clean"), (1, f"so {passage} then"), (1, "clean"), (2, None)], "doc_id bigint, text string")
     bench = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
     assert sorted((r.doc_id or 0, r.text or "") for r in decontamination.without_benchmark(docs, bench).collect()) == [(0, "clean"), (1, "clean"), (2, "")]
+
+
+def test_one_of_equal_rows_stays_whatever_their_columns_are_called(spark):
+    docs = spark.createDataFrame([(1, "warm rye bread", 1, "a")] * 3 + [(2, "cold soup", 2, "b")], "doc_id bigint, text string, _hash int, _row string")
+    left = simhash.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(tuple(r) for r in left.collect()) == [(1, "warm rye bread", 1, "a"), (2, "cold soup", 2, "b")]

@@ -33,6 +33,15 @@ def test_archives_return_every_page(spark):
         assert row.payload == (payload if origin is None else None)
 
 
+def test_a_page_that_holds_the_separator_and_cannot_be_compressed(spark):
+    # Invented page: characters without repeats around the bytes that stand between records.
+    page = "".join(map(chr, range(0x4E00, 0x4E28, 2))) + "P*M\x18\0\0\0\0" + "".join(map(chr, range(0x5E01, 0x5E90, 7)))
+    table = spark.createDataFrame([(1, "u", page), (2, "v", page * 2), (3, "w", "P*M\x18\0\0\0\0")], "page_id bigint, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-") + "/a"
+    warc.write_archives(table, folder)
+    assert {r.page_id: r.payload.decode() for r in warc.read_archives(spark, folder).collect()} == {1: page, 2: page * 2, 3: "P*M\x18\0\0\0\0"}
+
+
 def test_an_archive_is_a_plain_series_of_frames(spark):
     """Any Zstandard reader that takes the dictionary from the first frame can read the file."""
     table = spark.createDataFrame([(i, "u", f"<p>{i}</p>" * 50) for i in range(20)], "page_id bigint, url string, html string")

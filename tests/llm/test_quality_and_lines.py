@@ -108,3 +108,11 @@ def test_lines_of_documents_that_share_an_id(spark):
     docs = [(1, "Shared.", "a"), (7, "Own.\nShared.", "b"), (7, "Shared.\nKept.", "c"), (None, "Shared.\nMine.", "d"), (None, "Yours.\nShared.", "e")]
     table = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
     assert {r.source: r.text for r in line_dedup.deduplicated_lines(table).collect()} == {"a": "Shared.", "b": "Own.", "c": "Kept.", "d": "Mine.", "e": "Yours."}
+
+
+def test_columns_may_have_the_names_of_helpers(spark):
+    docs = spark.createDataFrame([(i, "Shared.\nOwn line.", f"s{i}", i, "x", 5) for i in range(6)], "doc_id bigint, text string, source string, n_removed_lines int, _lines string, id int")
+    left = line_dedup.without_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert [(r.doc_id, r.n_removed_lines, r.id) for r in left.collect()] == [(0, 0, 5)]
+    assert {r.n_removed_lines for r in line_dedup.deduplicated_lines(docs).collect()} == {0, 2}
