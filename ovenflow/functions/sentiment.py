@@ -94,7 +94,7 @@ class Lexicon:
     negative_phrases: tuple[str, ...] = field(default=NEGATIVE_PHRASES_JA)
 
 
-def _sql_array(words: tuple[str, ...]) -> str:
+def sql_array(words: tuple[str, ...]) -> str:
     quoted = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
     return f"array({quoted})" if words else "cast(array() as array<string>)"
 
@@ -109,6 +109,11 @@ def _phrase_pattern(phrases: tuple[str, ...]) -> str:
     return "|".join(phrases).replace("\\", "\\\\").replace("'", "\\'")
 
 
+def phrase_hits(text: Column, phrases: tuple[str, ...]) -> Column:
+    """How often any of the phrases stands in the text."""
+    return F.size(F.regexp_extract_all(text, F.lit(f"({_phrase_pattern(phrases)})"), 1)) if phrases else F.lit(0)
+
+
 def _unique(words: tuple[str, ...], exclude: tuple[str, ...] = ()) -> tuple[str, ...]:
     seen = set(exclude)
     out = []
@@ -131,11 +136,11 @@ def with_sentiment(df, text_col: str, out_col: str = "sentiment", lexicon: Lexic
     negative = _unique(lexicon.negative, exclude=positive)
     polarity_map = (
         "map_from_arrays("
-        f"concat({_sql_array(positive)}, {_sql_array(negative)}), "
+        f"concat({sql_array(positive)}, {sql_array(negative)}), "
         f"concat(array_repeat(1, {len(positive)}), array_repeat(-1, {len(negative)})))"
     )
-    negators = _sql_array(_unique(lexicon.negators))
-    clause_ends = _sql_array(CLAUSE_ENDS)
+    negators = sql_array(_unique(lexicon.negators))
+    clause_ends = sql_array(CLAUSE_ENDS)
     tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|[.,;:!?]"), 0)
     signed = F.expr(
         "transform(_tokens, (w, i) -> "
@@ -144,13 +149,8 @@ def with_sentiment(df, text_col: str, out_col: str = "sentiment", lexicon: Lexic
         f"(negated, t) -> array_contains({negators}, t) OR (negated AND NOT array_contains({clause_ends}, t))) THEN -1 ELSE 1 END))"
     )
 
-    def phrase_hits(phrases: tuple[str, ...]) -> Column:
-        if not phrases:
-            return F.lit(0)
-        return F.size(F.regexp_extract_all(text, F.lit(f"({_phrase_pattern(phrases)})"), 1))
-
-    pos = F.size(F.filter("_signed", lambda x: x > 0)) + phrase_hits(lexicon.positive_phrases)
-    neg = F.size(F.filter("_signed", lambda x: x < 0)) + phrase_hits(lexicon.negative_phrases)
+    pos = F.size(F.filter("_signed", lambda x: x > 0)) + phrase_hits(text, lexicon.positive_phrases)
+    neg = F.size(F.filter("_signed", lambda x: x < 0)) + phrase_hits(text, lexicon.negative_phrases)
     label = (
         F.when(text.isNull() | ~text.rlike(r"[\p{L}\p{M}]"), F.lit(None).cast("string"))
         .when((pos > 0) & (neg > 0), F.lit("mixed"))

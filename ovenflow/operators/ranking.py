@@ -1,10 +1,10 @@
 """Global dense ranking and top-k without funnelling rows into one partition.
 
-``Window.orderBy`` with no partition key moves every row to a single task. Here values
-fall into buckets that only their size decides, each about 1% wide. Rows are ranked
-inside their bucket, and the number of distinct values in all higher buckets is added.
-There are at most some thousand buckets, whatever the number of rows, and a rank depends
-on nothing but the values.
+``Window.orderBy`` with no partition key moves every row to a single task. Here distinct
+values fall into buckets that only their size decides, each about 1% wide. They are ranked
+inside their bucket, and the number of values in all higher buckets is added. The ranks are
+then joined to the rows, so rows that share a value never have to meet in one task. There
+are at most some thousand buckets, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -29,13 +29,14 @@ def dense_rank_desc(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     and aggregated once.
     """
     shared_scratch_root(df.sparkSession)
-    rows = df.checkpoint().withColumn("_bucket", _bucket(measure))
-    sizes = rows.select("_bucket", F.coalesce(F.col(measure).cast("string"), F.lit("")).alias("_value")).distinct().groupBy("_bucket").agg(F.count("*").alias("_n"))
+    rows = df.checkpoint()
+    values = rows.select(F.col(measure).alias("_value")).distinct().withColumn("_bucket", _bucket("_value"))
+    sizes = values.groupBy("_bucket").agg(F.count("*").alias("_n"))
     higher = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_offset"))
-    inside = F.dense_rank().over(Window.partitionBy("_bucket").orderBy(F.col(measure).desc_nulls_last()))
-    ranked = rows.withColumn("_inside", inside).join(offsets, "_bucket")
-    return ranked.select(*df.columns, (F.col("_offset") + F.col("_inside")).cast("int").alias(rank_col))
+    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col("_value").desc_nulls_last()))
+    ranks = values.withColumn("_inside", inside).join(offsets, "_bucket").select("_value", (F.col("_offset") + F.col("_inside")).cast("int").alias(rank_col))
+    return rows.join(ranks, rows[measure].eqNullSafe(ranks["_value"])).select(*df.columns, rank_col)
 
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:

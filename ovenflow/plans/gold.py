@@ -6,7 +6,10 @@ sale has no row. Nulls form their own groups and text is grouped exactly as stor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenflow.functions.money import count_percent
@@ -33,42 +36,47 @@ DAILY_CLUSTER_KEYS = ("sale_date",)
 DAILY_CLUSTER_TIEBREAK = ("franchise_id",)
 
 
-def daily_sales(tx: DataFrame) -> DataFrame:
-    """Sales measures per day, franchise and payment method."""
-    grouped = tx.groupBy(*[F.col(c).alias(a) for c, a in DAILY_KEYS.items()]).agg(*sales_aggregates())
-    return with_avg_ticket(grouped).select(*DAILY_KEYS.values(), *MEASURE_COLUMNS)
+@dataclass(frozen=True)
+class SalesMart:
+    """A mart of sales: its keys and what it measures beside the common measures.
 
+    ``keys`` map columns of sales to the mart's, ``distinct`` maps columns of the mart to the
+    sales column whose distinct values they count, and ``dates`` names the first and last day.
+    All but the columns that ``finish`` adds can be summed up from parts of the sales.
+    """
 
-def product_sales(tx: DataFrame) -> DataFrame:
-    """Per product: measures, distinct buyers, distinct selling franchises, revenue share."""
-    grouped = tx.groupBy("product").agg(
-        *sales_aggregates(),
-        distinct_count("customer_id").alias("unique_customers"),
-        distinct_count("franchise_id").alias("selling_franchises"),
-    )
-    out = with_percent_of_total(with_avg_ticket(grouped), "total_revenue", "revenue_pct")
+    keys: dict[str, str]
+    distinct: dict[str, str]
+    dates: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def date_range(self, columns: tuple[str, str]) -> list[Column]:
+        return [pick(column).alias(name) for pick, column, name in zip((F.min, F.max), columns, self.dates)]
+
+    def of(self, tx: DataFrame) -> DataFrame:
+        """The mart over all of ``tx``."""
+        summary = tx.groupBy(*[F.col(c).alias(a) for c, a in self.keys.items()]).agg(
+            *sales_aggregates(),
+            *[distinct_count(counted).alias(name) for name, counted in self.distinct.items()],
+            *self.date_range(("transaction_date", "transaction_date")),
+        )
+        return self.finish(summary)
+
+
+def _finish_daily(summary: DataFrame) -> DataFrame:
+    return with_avg_ticket(summary).select(*DAILY_KEYS.values(), *MEASURE_COLUMNS)
+
+
+def _finish_product(summary: DataFrame) -> DataFrame:
+    out = with_percent_of_total(with_avg_ticket(summary), "total_revenue", "revenue_pct")
     return out.select(
         "product", "total_orders", "unique_customers", "selling_franchises", "total_units",
         "total_revenue", "avg_ticket", "revenue_pct",
     )
 
 
-def franchise_scorecard(tx: DataFrame) -> DataFrame:
-    """Per franchise and its location: measures, buyers, first and last sale, dense rank."""
-    grouped = tx.groupBy(
-        "franchise_id",
-        F.col("franchise_name"),
-        F.col("franchise_city").alias("city"),
-        F.col("franchise_country").alias("country"),
-        F.col("franchise_latitude").alias("latitude"),
-        F.col("franchise_longitude").alias("longitude"),
-    ).agg(
-        *sales_aggregates(),
-        distinct_count("customer_id").alias("unique_customers"),
-        F.min("transaction_date").alias("first_sale_date"),
-        F.max("transaction_date").alias("last_sale_date"),
-    )
-    ranked = dense_rank_desc(with_avg_ticket(grouped), "total_revenue", "revenue_rank")
+def _finish_franchise(summary: DataFrame) -> DataFrame:
+    ranked = dense_rank_desc(with_avg_ticket(summary), "total_revenue", "revenue_rank")
     return ranked.select(
         "franchise_id", "franchise_name", "city", "country", "latitude", "longitude",
         "total_orders", "unique_customers", "total_units", "total_revenue", "avg_ticket",
@@ -76,38 +84,16 @@ def franchise_scorecard(tx: DataFrame) -> DataFrame:
     )
 
 
-def country_sales(tx: DataFrame) -> DataFrame:
-    """Per franchise country: active franchises, buyers, measures, revenue share."""
-    grouped = tx.groupBy(F.col("franchise_country").alias("country")).agg(
-        distinct_count("franchise_id").alias("active_franchises"),
-        distinct_count("customer_id").alias("unique_customers"),
-        *sales_aggregates(),
-    )
-    out = with_percent_of_total(with_avg_ticket(grouped), "total_revenue", "revenue_pct")
+def _finish_country(summary: DataFrame) -> DataFrame:
+    out = with_percent_of_total(with_avg_ticket(summary), "total_revenue", "revenue_pct")
     return out.select(
         "country", "active_franchises", "unique_customers", "total_orders", "total_units",
         "total_revenue", "avg_ticket", "revenue_pct",
     )
 
 
-def customer_value(tx: DataFrame) -> DataFrame:
-    """Every buying customer: measures, franchises, products, first and last purchase, rank.
-
-    There is deliberately no row limit; reports take the top rows.
-    """
-    grouped = tx.groupBy(
-        "customer_id",
-        "customer_name",
-        F.col("customer_country").alias("country"),
-        F.col("customer_gender").alias("gender"),
-    ).agg(
-        *sales_aggregates(),
-        distinct_count("franchise_id").alias("franchises_visited"),
-        distinct_count("product").alias("distinct_products"),
-        F.min("transaction_date").alias("first_purchase_date"),
-        F.max("transaction_date").alias("last_purchase_date"),
-    )
-    ranked = dense_rank_desc(with_avg_ticket(grouped), "total_revenue", "revenue_rank")
+def _finish_customer(summary: DataFrame) -> DataFrame:
+    ranked = dense_rank_desc(with_avg_ticket(summary), "total_revenue", "revenue_rank")
     return ranked.select(
         "customer_id", "customer_name", "country", "gender", "total_orders",
         "franchises_visited", "distinct_products", "total_units", "total_revenue",
@@ -115,6 +101,49 @@ def customer_value(tx: DataFrame) -> DataFrame:
     )
 
 
+FRANCHISE_KEYS = {
+    "franchise_id": "franchise_id", "franchise_name": "franchise_name", "franchise_city": "city",
+    "franchise_country": "country", "franchise_latitude": "latitude", "franchise_longitude": "longitude",
+}
+CUSTOMER_KEYS = {"customer_id": "customer_id", "customer_name": "customer_name", "customer_country": "country", "customer_gender": "gender"}
+
+SALES_MARTS = {
+    "daily_sales_by_franchise": SalesMart(DAILY_KEYS, {}, (), _finish_daily),
+    "sales_by_product": SalesMart({"product": "product"}, {"unique_customers": "customer_id", "selling_franchises": "franchise_id"}, (), _finish_product),
+    "franchise_performance": SalesMart(FRANCHISE_KEYS, {"unique_customers": "customer_id"}, ("first_sale_date", "last_sale_date"), _finish_franchise),
+    "sales_by_country": SalesMart({"franchise_country": "country"}, {"active_franchises": "franchise_id", "unique_customers": "customer_id"}, (), _finish_country),
+    "top_customers": SalesMart(CUSTOMER_KEYS, {"franchises_visited": "franchise_id", "distinct_products": "product"}, ("first_purchase_date", "last_purchase_date"), _finish_customer),
+}
+
+
+def daily_sales(tx: DataFrame) -> DataFrame:
+    """Sales measures per day, franchise and payment method."""
+    return SALES_MARTS["daily_sales_by_franchise"].of(tx)
+
+
+def product_sales(tx: DataFrame) -> DataFrame:
+    """Per product: measures, distinct buyers, distinct selling franchises, revenue share."""
+    return SALES_MARTS["sales_by_product"].of(tx)
+
+
+def franchise_scorecard(tx: DataFrame) -> DataFrame:
+    """Per franchise and its location: measures, buyers, first and last sale, dense rank."""
+    return SALES_MARTS["franchise_performance"].of(tx)
+
+
+def country_sales(tx: DataFrame) -> DataFrame:
+    """Per franchise country: active franchises, buyers, measures, revenue share."""
+    return SALES_MARTS["sales_by_country"].of(tx)
+
+
+def customer_value(tx: DataFrame) -> DataFrame:
+    """Every buying customer: measures, franchises, products, first and last purchase, rank.
+
+    There is deliberately no row limit; reports take the top rows.
+    """
+    return SALES_MARTS["top_customers"].of(tx)
+
+
 SENTIMENT_COUNTS = ("positive", "negative", "neutral", "mixed")
 
 

@@ -20,12 +20,17 @@ class BatchLayers:
     def __init__(self, spark: SparkSession, sources: Sources, scorer=None):
         self.spark = spark
         self.sources = sources
-        self.scorer = scorer
+        self._scorer = scorer
 
     @classmethod
     def over(cls, spark: SparkSession, source_dir: str, scorer=None) -> "BatchLayers":
         return cls(spark, sources_in(source_dir), scorer)
 
+    @cached_property
+    def scorer(self):
+        """The given model, or the one that the sources' labelled reviews teach."""
+        return self._scorer or silver.learned_classifier(self.spark, self.sources)
+
     def raw(self, source_name: str) -> DataFrame:
         return self.sources.read(self.spark, source_name)
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ovenflow.functions.calendar import utc_date
 from ovenflow.functions.money import count_percent, percent_of
+from ovenflow.functions.learned_sentiment import people_labels
 from ovenflow.functions.sentiment import LABELS, with_sentiment
 from ovenflow.plans.layers import BatchLayers
+from ovenflow.plans.silver import learned_classifier
+from ovenflow.sources.raw import sources_in
 
 FLAGSHIP_FRANCHISE = 3000
 CATERING_CUSTOMER = 100_000
@@ -59,10 +62,14 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classifier_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recall and precision of each sentiment label on hand-labelled reviews kept for testing."""
-    labelled = spark.read.parquet(f"{source_dir}/labelled_reviews.parquet").where("split = 'test'")
-    people = labelled.select("review", F.lower(F.trim("sentiment")).alias("label")).where(F.col("label").isin(*LABELS))
-    pairs = with_sentiment(people, "review", "guess").groupBy("label", "guess").count()
+    """Recall and precision of each sentiment label on hand-labelled reviews kept for testing.
+
+    The classifier is the one that scores reviews; it has learned from the other labelled ones.
+    """
+    people = people_labels(spark.read.parquet(f"{source_dir}/labelled_reviews.parquet").where("split = 'test'"))
+    model = learned_classifier(spark, sources_in(source_dir))
+    guessed = model.label(people, "text", "guess") if model else with_sentiment(people, "text", "guess")
+    pairs = guessed.groupBy("label", "guess").count()
     measures = []
     for label in LABELS:
         said, guessed = F.col("label") == label, F.col("guess") == label

@@ -7,17 +7,21 @@ accept batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ovenflow.functions.calendar import utc_date, weekday_name, year_month
 from ovenflow.functions.money import to_money
+from ovenflow.functions.learned_sentiment import SentimentModel, fit_sentiment, load_model, people_labels
 from ovenflow.functions.sentiment import Lexicon, with_sentiment
 from ovenflow.functions.text import standardize_country, trim_spaces
+from ovenflow.sources.raw import Sources
+from ovenflow.sources.tables import shared_scratch_root
 from ovenflow.operators.quality import (
     CUSTOMER_RULES,
     FRANCHISE_RULES,
@@ -172,7 +176,22 @@ REVIEW_COLUMNS = (
     "sentiment", "_ingested_at",
 )
 
-Scorer = Callable[[pd.Series], pd.Series]
+Scorer = Callable[[pd.Series], pd.Series] | SentimentModel
+
+
+def learned_classifier(spark: SparkSession, sources: Sources, path: str | None = None) -> SentimentModel | None:
+    """The classifier that the sources' labelled reviews teach; None if there are too few.
+
+    It is stored at ``path``, by default a new folder in the shared checkpoint folder, and read
+    back: a model fresh from fitting holds on to its session and can't be sent to executors.
+    """
+    labelled = sources.labelled_reviews(spark)
+    model = None if labelled is None else fit_sentiment(people_labels(labelled.where("split = 'train'")))
+    if model is None:
+        return None
+    path = path or f"{shared_scratch_root(spark)}/review-classifier-{uuid.uuid4().hex}"
+    model.save(path)
+    return load_model(path)
 
 
 def kept_reviews(bronze: DataFrame) -> DataFrame:
@@ -200,7 +219,10 @@ def label_with_model(df: DataFrame, text_col: str, out_col: str, scorer: Scorer)
 def project_reviews(
     bronze: DataFrame, scorer: Scorer | None = None, lexicon: Lexicon = Lexicon()
 ) -> DataFrame:
-    """Scored reviews. The label is taken from the untrimmed text."""
+    """Scored reviews. The label is taken from the untrimmed text.
+
+    Without a ``scorer`` the word lists of ``lexicon`` decide.
+    """
     ts_type = bronze.schema["review_date"].dataType
     kept = kept_reviews(bronze).select(
         F.col("new_id").cast("bigint").alias("review_id"),
@@ -212,6 +234,8 @@ def project_reviews(
     )
     if scorer is None:
         scored = with_sentiment(kept, "_raw_review", "sentiment", lexicon)
+    elif isinstance(scorer, SentimentModel):
+        scored = scorer.label(kept, "_raw_review", "sentiment")
     else:
         scored = label_with_model(kept, "_raw_review", "sentiment", scorer)
     return scored.select(

@@ -33,7 +33,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 REGISTRY_SCHEMA = (
     "layer string, table_name string, kind string, location string, checkpoint string, "
-    "metrics string, generation int, run_id string, recorded_at timestamp, inputs string"
+    "metrics string, generation int, run_id string, recorded_at timestamp, inputs string, added_columns string"
 )
 
 
@@ -126,7 +126,7 @@ def record_entries(spark: SparkSession, target: Target, entries: list[dict]) ->
     now = dt.datetime.now(dt.timezone.utc)
     rows = [
         (e["layer"], e["table_name"], e["kind"], e["location"], e.get("checkpoint"), e.get("metrics"),
-         int(e.get("generation") or 0), e["run_id"], now, e.get("inputs"))
+         int(e.get("generation") or 0), e["run_id"], now, e.get("inputs"), e.get("added_columns"))
         for e in entries
     ]
     spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(target.registry)
@@ -135,7 +135,7 @@ def record_entries(spark: SparkSession, target: Target, entries: list[dict]) ->
 # catalog
 
 def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def _sql_text(value: str) -> str:
@@ -147,7 +147,8 @@ def publish(
 ) -> None:
     """Create the layer database and the table if missing, and point the table at ``location``.
 
-    The comment and the ``quality`` property are set once and survive every refresh.
+    The comment and the ``quality`` property are set once and survive every refresh. Columns
+    that ``schema`` has gained are added behind the others.
     """
     db = target.database(layer)
     spark.sql(
@@ -160,6 +161,10 @@ def publish(
         f"OPTIONS (recursiveFileLookup 'true') COMMENT '{_sql_text(comment)}' "
         f"TBLPROPERTIES ('quality' = '{layer}') LOCATION '{_sql_text(location)}'"
     )
+    published = {name.lower() for name in spark.table(qualified).columns}
+    added = StructType([field for field in schema.fields if field.name.lower() not in published])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({_ddl(added)})")
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_sql_text(location)}'")
     spark.sql(f"REFRESH TABLE {qualified}")
 

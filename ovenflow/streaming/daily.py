@@ -11,36 +11,34 @@ the stored sums, so the result equals the batch mart.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenflow.operators.measures import sales_aggregates, with_avg_ticket
 from ovenflow.plans.gold import DAILY_KEYS, MEASURE_COLUMNS
+from ovenflow.streaming.marts import null_safe_match
 from ovenflow.sources.tables import Target, current_entries, read_stored, read_stored_stream, record_entries
 
 KEY = ("gold", "daily_sales_stream")
 GROUP_COLUMNS = tuple(DAILY_KEYS.values())
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in GROUP_COLUMNS])
-
-
 def update_daily_sales(spark: SparkSession, target: Target, silver_location: str, silver_schema) -> str:
-    """Fold all new silver sales into the streaming daily mart; returns its current folder."""
-    base = f"{target.table_root(*KEY)}"
-    checkpoint = f"{target.root}/_checkpoints/{KEY[0]}/{KEY[1]}"
-    mart_schema = None
+    """Fold all new silver sales into the streaming daily mart; returns its current folder.
+
+    Progress and mart belong to one version of silver: after a rebuild, which gives silver a
+    new folder, both start anew.
+    """
+    version = silver_location.rstrip("/").rpartition("/")[2]
+    base = f"{target.table_root(*KEY)}/{version}"
+    checkpoint = f"{target.root}/_checkpoints/{KEY[0]}/{KEY[1]}/{version}"
 
     def merge(updated: DataFrame, epoch_id: int) -> None:
-        nonlocal mart_schema
         fresh = with_avg_ticket(updated).select(*GROUP_COLUMNS, *MEASURE_COLUMNS)
         entries = current_entries(spark, target)
-        if KEY in entries:
+        if entries.get(KEY, {}).get("checkpoint") == checkpoint:
             current = read_stored(spark, entries[KEY]["location"], fresh.schema)
-            kept = current.join(fresh, _null_safe_keys(current, fresh), "left_anti")
+            kept = current.join(fresh, null_safe_match(current, fresh, list(GROUP_COLUMNS)), "left_anti")
             merged = kept.unionByName(fresh)
         else:
             merged = fresh

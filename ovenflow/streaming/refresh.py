@@ -1,7 +1,7 @@
 """The scheduled refresh job: sources through bronze and silver into the marts.
 
 One run drains every source of what is new, appends it to the five bronze and three
-streaming silver tables, rebuilds the five sales marts from silver, then scores the new
+streaming silver tables, merges the new sales into the five sales marts, then scores the new
 reviews and rebuilds the sentiment mart, and stops. Marts whose inputs did not change
 stay as they are. Scoring comes last so that a failing or slow classifier never holds
 back the sales tables; its error is raised to the caller after they are stored. Rule
@@ -15,12 +15,14 @@ checkpoint together, so old progress can never skip new rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import logging
-import threading
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from ovenflow.functions.learned_sentiment import SentimentModel, load_model
 from ovenflow.operators.quality import RULES_BY_TABLE
 from ovenflow.plans import bronze as bronze_plan
 from ovenflow.plans import gold, silver
@@ -43,6 +46,8 @@ from ovenflow.sources.tables import (
     read_stored_stream,
     record_entries,
 )
+from ovenflow.streaming.marts import covered_by, merged_mart
+from ovenflow.streaming.runs import MAX_RUN_SECONDS, Claim, claim, record_history
 from ovenflow.streaming.writer import METRICS_SCHEMA, WriteStats, append_stream, rebuild
 
 TableKey = tuple[str, str]
@@ -118,24 +123,26 @@ log = logging.getLogger(__name__)
 # (about 1 TB with 100 MB files) so a failure replays one slice, not everything.
 DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
 
-_locks: dict[str, threading.Lock] = {}
-_locks_guard = threading.Lock()
+#: Registry entry of the classifier that scores an environment's reviews.
+CLASSIFIER: TableKey = ("silver", "_review_classifier")
 
 
-def _lock_for(target: Target) -> threading.Lock:
-    with _locks_guard:
-        return _locks.setdefault(target.root, threading.Lock())
-
-
-def bronze_schema(name: str) -> StructType:
-    return StructType(list(SOURCE_SCHEMAS[SOURCE_OF_BRONZE[name]].fields) + _LINEAGE)
+def bronze_schema(name: str, added: str | None = None) -> StructType:
+    """The source's declared columns, those it has gained (recorded as JSON), and the lineage."""
+    gained = StructType.fromJson(json.loads(added)).fields if added else []
+    return StructType([*SOURCE_SCHEMAS[SOURCE_OF_BRONZE[name]].fields, *gained, *_LINEAGE])
 
 
 _schemas: dict[TableKey, StructType] = {}
 
 
-def table_schema(spark: SparkSession, key: TableKey) -> StructType:
-    """Schema of a stored table, derived once from the layer functions on empty input."""
+def table_schema(spark: SparkSession, key: TableKey, entry: dict | None = None) -> StructType:
+    """Schema of a stored table, derived once from the layer functions on empty input.
+
+    With the registry ``entry`` of a bronze table, columns that its source has gained are part of it.
+    """
+    if entry and entry.get("added_columns"):
+        return bronze_schema(key[1], entry["added_columns"])
     if key not in _schemas:
         _schemas[key] = _derive_schema(spark, key)
     return _schemas[key]
@@ -185,7 +192,7 @@ class StoredTables:
         return self.entries[key]["location"]
 
     def read(self, key: TableKey) -> DataFrame:
-        return read_stored(self.spark, self.location(key), table_schema(self.spark, key))
+        return read_stored(self.spark, self.location(key), table_schema(self.spark, key, self.entries[key]))
 
     def all(self) -> dict[TableKey, DataFrame]:
         return {key: self.read(key) for key in ALL_TABLES if key in self.entries}
@@ -246,6 +253,15 @@ def _recorded(spark: SparkSession, metrics: str) -> tuple[int, int | None]:
     return int(rows or 0), at
 
 
+def _new_batches(spark: SparkSession, metrics: str, after: str) -> list[str]:
+    """Recorded batches of a streaming table behind ``after``, in order."""
+    try:
+        recorded = read_stored(spark, metrics, _schema_of(spark, METRICS_SCHEMA))
+    except AnalysisException:  # nothing was written yet
+        return []
+    return sorted(row.batch for row in recorded.where(F.col("batch") > after).select("batch").distinct().collect())
+
+
 def refresh(
     spark: SparkSession,
     sources: Sources,
@@ -255,6 +271,7 @@ def refresh(
     scorer=None,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     tables: Iterable[str] | None = None,
+    max_seconds: float = MAX_RUN_SECONDS,
 ) -> DataFrame:
     """Run one refresh; returns (layer, table_name, rows_written) for every table it covers.
 
@@ -263,26 +280,29 @@ def refresh(
     one) limits the run to these tables and what they are built from.
 
     ``rebuild_from_scratch`` lists tables to replay from their whole input, with the
-    tables fed by them; scored reviews and marts are then built anew as well. A new
-    ``scorer`` labels new reviews only, until such a rebuild.
-    Only one refresh of a target runs at a time in this process; schedule runs so
-    that they do not overlap across processes either.
+    tables fed by them; scored reviews and marts are then built anew as well.
+
+    Reviews are labelled by ``scorer``; without one by the classifier that the sources'
+    labelled reviews taught when the first reviews were scored, and without these by word
+    lists. A new one labels new reviews only, until a rebuild.
+
+    Only one refresh of a target runs at a time, whichever process starts it; another one is
+    refused with :class:`~ovenflow.streaming.runs.RefreshRefused`. A run that takes longer than
+    ``max_seconds`` counts as dead: it makes way for others and stops before its next write.
     """
-    lock = _lock_for(target)
-    if not lock.acquire(blocking=False):
-        raise RuntimeError(f"a refresh of {target.root} is already running")
+    held = claim(spark, target, max_seconds)
     try:
         stats = _run(
-            spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger, _with_inputs(parse_table_names(tables))
+            spark, sources, target, set(rebuild_from_scratch), scorer, max_files_per_trigger, _with_inputs(parse_table_names(tables)), held
         )
     finally:
-        lock.release()
+        held.release()
     rows = [(layer, name, stats[(layer, name)]) for layer, name in ALL_TABLES if (layer, name) in stats]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")
 
 
-def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dict[TableKey, int]:
-    run_id = new_run_id()
+def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held: Claim) -> dict[TableKey, int]:
+    run_id, started_at = new_run_id(), dt.datetime.now(dt.timezone.utc)
     entries = current_entries(spark, target)
     if not entries:
         init_registry(spark, target)
@@ -300,6 +320,16 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
 
     stats: dict[TableKey, int] = {}
 
+    # Columns that sources have gained stay with their bronze table.
+    added: dict[TableKey, str | None] = {}
+    for key in APPENDED_TABLES:
+        if key in wanted and key[0] == "bronze":
+            kept = bronze_schema(key[1], entries.get(key, {}).get("added_columns"))
+            known = {field.name.lower() for field in kept}
+            gained = [field for field in kept.fields if field.name not in SOURCE_SCHEMAS[SOURCE_OF_BRONZE[key[1]]].names and field not in _LINEAGE]
+            gained += [field for field in sources[SOURCE_OF_BRONZE[key[1]]].added_columns(spark) if field.name.lower() not in known]
+            added[key] = StructType(gained).json() if gained else None
+
     def stream_entry(key: TableKey) -> dict:
         layer, name = key
         gen = generations[key]
@@ -312,6 +342,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
             "metrics": target.metrics(layer, name, f"gen-{gen:04d}"),
             "generation": gen,
             "run_id": run_id,
+            "added_columns": added.get(key),
         }
 
     record_entries(spark, target, [stream_entry(k) | {"kind": "planned"} for k in APPENDED_TABLES if k in fresh])
@@ -330,10 +361,11 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
         swap_in([stream_entry(key) for key in started])
 
     def swap_in(written: list[dict]) -> None:
+        held.check()
         record_entries(spark, target, written)
         for e in written:
             key = (e["layer"], e["table_name"])
-            publish(spark, target, *key, e["location"], table_schema(spark, key), COMMENTS[key])
+            publish(spark, target, *key, e["location"], table_schema(spark, key, e), COMMENTS[key])
 
     clock = time.perf_counter()
 
@@ -348,7 +380,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
         return append_stream(
             spark, stream, location=e["location"], checkpoint=e["checkpoint"], metrics_location=e["metrics"],
-            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak,
+            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak, before_write=held.check,
         )
 
     def start_silver(bronze_name: str, name: str, transform) -> tuple[StreamingQuery, WriteStats]:
@@ -364,7 +396,8 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
     for name in BRONZE_TABLES:
         if ("bronze", name) in wanted:
             source = sources[SOURCE_OF_BRONZE[name]]
-            rows = bronze_plan.with_lineage(source.read_stream(spark, max_files), source.qualified_name)
+            gained = StructType.fromJson(json.loads(added["bronze", name])).fields if added["bronze", name] else []
+            rows = bronze_plan.with_lineage(source.read_stream(spark, max_files, gained), source.qualified_name)
             started["bronze", name] = start(("bronze", name), rows)
     finish(started)
     stage_done("bronze")
@@ -387,6 +420,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
 
     # 4. marts whose inputs changed: sales first, then scoring and the sentiment mart
     def rebuild_mart(key: TableKey, df: DataFrame, inputs: str) -> dict:
+        held.check()
         layer, name = key
         location = f"{target.table_root(layer, name)}/run-{run_id}"
         metrics = target.metrics(layer, name, f"run-{run_id}")
@@ -417,27 +451,60 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted) -> dic
                 futures = [pool.submit(rebuild_mart, key, marts[key](), inputs) for key, inputs in stale.items()]
                 swap_in([f.result() for f in futures])
 
-    def sales() -> DataFrame:
-        return stored(("silver", "transactions"))
-
-    refresh_marts({
-        ("gold", "daily_sales_by_franchise"): lambda: gold.daily_sales(sales()),
-        ("gold", "sales_by_product"): lambda: gold.product_sales(sales()),
-        ("gold", "franchise_performance"): lambda: gold.franchise_scorecard(sales()),
-        ("gold", "sales_by_country"): lambda: gold.country_sales(sales()),
-        ("gold", "top_customers"): lambda: gold.customer_value(sales()),
-    })
+    sales_entry = stream_entry(("silver", "transactions"))
+
+    def merge_new_sales(name: str) -> dict | None:
+        """Brings a sales mart up to date; None if there are no new sales."""
+        key, schema = ("gold", name), table_schema(spark, ("silver", "transactions"))
+        entry = entries.get(key, {})
+        covered = None if rebuild_keys else covered_by(entry.get("inputs"), sales_entry["generation"])
+        batches = _new_batches(spark, sales_entry["metrics"], covered["batch"] if covered else "")
+        if entry and covered and not batches:
+            stats[key] = _recorded(spark, entry["metrics"])[0]
+            return None
+        sales = spark.read.schema(schema).parquet(*[f"{sales_entry['location']}/{batch}" for batch in batches]) if batches else spark.createDataFrame([], schema)
+        before = read_stored(spark, entry["location"], table_schema(spark, key)) if covered else None
+        pairs = f"{target.root}/_pairs/{name}/run-{run_id}"
+        held.check()
+        mart, folders = merged_mart(spark, gold.SALES_MARTS[name], sales, before, covered["pairs"] if covered else [], pairs)
+        last = batches[-1] if batches else ""
+        return rebuild_mart(key, mart, json.dumps({"generation": sales_entry["generation"], "batch": last, "pairs": folders}))
+
+    due = [name for name in gold.SALES_MARTS if ("gold", name) in wanted]
+    if due:
+        # Independent jobs over the new sales, submitted side by side.
+        with ThreadPoolExecutor(max_workers=len(due)) as pool:
+            swap_in([e for e in pool.map(merge_new_sales, due) if e])
     stage_done("sales marts")
 
     reviews = ("silver", "reviews_sentiment")
+
+    @cache
+    def classifier() -> SentimentModel | None:
+        """The classifier of earlier reviews, or one learned now; only asked for if there are reviews to score."""
+        if CLASSIFIER in entries and reviews not in fresh:
+            return load_model(entries[CLASSIFIER]["location"])
+        location = f"{target.root}/_models/review_classifier/run-{run_id}"
+        model = silver.learned_classifier(spark, sources, location)
+        if model:
+            record_entries(spark, target, [{"layer": CLASSIFIER[0], "table_name": CLASSIFIER[1], "kind": "model", "location": location, "run_id": run_id}])
+        return model
+
     if reviews in wanted:
-        finish({reviews: start_silver("reviews", reviews[1], lambda batch: silver.project_reviews(batch, scorer))})
+        finish({reviews: start_silver("reviews", reviews[1], lambda batch: silver.project_reviews(batch, scorer or classifier()))})
         stats[reviews] = _recorded(spark, stream_entry(reviews)["metrics"])[0]
         stage_done("reviews scoring")
     refresh_marts({
         ("gold", "sentiment_by_franchise"): lambda: gold.franchise_sentiment(stored(reviews), stored(("silver", "franchises"))),
     })
     stage_done("sentiment mart")
+
+    with ThreadPoolExecutor(max_workers=len(STREAMING_TABLES)) as pool:
+        covered = [key for key in STREAMING_TABLES if key in stats]
+        rows = dict(zip(covered, pool.map(lambda key: _recorded(spark, stream_entry(key)["metrics"])[0], covered)))
+    totals = {key: ("appended", generations[key], rows[key]) if key in rows else ("stored", 0, stats[key]) for key in stats}
+    held.check()
+    record_history(spark, target, run_id, started_at, totals)
     return stats
 
 
@@ -483,6 +550,6 @@ def register_tables(spark: SparkSession, target: Target) -> list[str]:
     names = []
     for key, entry in current_entries(spark, target).items():
         if key in COMMENTS:
-            publish(spark, target, key[0], key[1], entry["location"], table_schema(spark, key), COMMENTS[key])
+            publish(spark, target, key[0], key[1], entry["location"], table_schema(spark, key, entry), COMMENTS[key])
             names.append(f"{target.database(key[0])}.{key[1]}")
     return names

@@ -89,15 +89,18 @@ def append_stream(
     cluster_keys: tuple[str, ...] = (),
     tiebreak: tuple[str, ...] = (),
     query_name: str | None = None,
+    before_write: Callable[[], None] = lambda: None,
 ):
     """Start draining ``stream`` into ``location``; returns (query, stats).
 
     The trigger is ``availableNow``: everything that is there now is processed in one
     or more micro-batches, then the query stops. Call ``query.awaitTermination()``.
+    ``before_write`` is called ahead of each batch; if it raises, the query ends.
     """
     stats = WriteStats()
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        before_write()
         tag = f"batch-{epoch_id:012d}"
         rows = transform(batch) if transform else batch
         observed = _observed_write(
