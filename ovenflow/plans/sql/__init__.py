@@ -40,6 +40,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "hourly_sales_profile": ("silver_transactions",),
     "product_monthly_prices": ("silver_transactions",),
     "repeat_customers_by_franchise": ("silver_transactions",),
+    "customer_retention": ("silver_transactions",),
+    "revenue_overstatement": ("silver_transactions", "kept_sales"),
     "revenue_reconciliation": (
         "daily_sales_by_franchise", "sales_by_product", "franchise_performance",
         "sales_by_country", "top_customers",

@@ -7,6 +7,8 @@ the answer shows what the scheduled job really stores.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ovenflow.streaming.refresh import (
     CLUSTERING,
     STREAMING_TABLES,
     StoredTables,
+    TableKey,
     refresh,
     refresh_full,
     table_schema,
@@ -148,6 +151,18 @@ def store_franchise_sentiment(spark: SparkSession, source_dir: str) -> DataFrame
     return _stored_table(spark, source_dir, "gold", "sentiment_by_franchise")
 
 
+def row_counts(stored: StoredTables, keys: Iterable[TableKey]) -> DataFrame:
+    """Layer, name and number of rows of the given stored tables."""
+    return audits.layer_counts({key: stored.read(key) for key in keys})
+
+
+def sentiment_mart_alone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A run limited to the sentiment mart: the five tables it brings up to date, with their rows."""
+    target = fresh_target(spark, "chosen")
+    written = refresh(spark, sources_in(source_dir), target, tables=["gold.sentiment_by_franchise"])
+    return row_counts(StoredTables.of(spark, target), [(r.layer, r.table_name) for r in written.collect()])
+
+
 def stored_layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each of the fifteen tables after one refresh of an empty environment."""
     _, stored = _refreshed(spark, source_dir, "counts")

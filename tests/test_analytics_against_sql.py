@@ -2,7 +2,7 @@
 
 import pytest
 
-from ovenflow.plans import queries
+from ovenflow.plans import planning, queries
 from ovenflow.plans.sql import duckdb_query
 from tests.compare import assert_same_bag, assert_same_list, duckdb_over, rows_of_duckdb, rows_of_spark
 
@@ -23,6 +23,8 @@ BAG_CASES = [
     (queries.hourly_sales_profile, "hourly_sales_profile"),
     (queries.product_monthly_prices, "product_monthly_prices"),
     (queries.repeat_customers_by_franchise, "repeat_customers_by_franchise"),
+    (planning.customer_retention, "customer_retention"),
+    (planning.overstatement_by_franchise, "revenue_overstatement"),
 ]
 
 
