@@ -8,6 +8,7 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), rank_path())
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "set a secret key here") -> DataFrame:
-    """The documents' texts with personal numbers, dates and addresses replaced."""
-    return pseudonyms.pseudonymized(_table(spark, folder, "documents"), key)
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' texts with personal numbers, dates and addresses replaced.
+
+    The secret key comes from the environment variable PSEUDONYM_KEY. Without it a random one
+    holds for this run: values stay linked within its result, and nobody can undo them.
+    """
+    return pseudonyms.pseudonymized(_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ def luhn(number):
 
 
 # Made-up personal values, each alone in a sentence.
-VALUES = ["4417 7442 8035 1547", "4417744280351547", "+1 (132) 555-1352", "415-555-2671", "555 123 4567", "+1 555 123 4567", "12/31/1999", "02.29.2000", "153.207.106.222", "una.b-89@mail7.example.com", "1980-02-29", "31/12/1999", "01.02.2003", "123-45-6789"]
+VALUES = ["4417 7442 8035 1547", "4417744280351547", "+1 (132) 555-1352", "415-555-2671", "555 123 4567", "+1 555 123 4567", "+15551234567", "5551234567", "12/31/1999", "02.29.2000", "153.207.106.222", "una.b-89@mail7.example.com", "1980-02-29", "31/12/1999", "01.02.2003", "123-45-6789"]
 LEFT_ALONE = ["9000426309966109", "1980-02-30", "31.02.1999", "999.1.1.1", "2024", "3.14159", "000-12-3456"]
 
 
@@ -68,8 +68,34 @@ def test_month_first_dates_stay_apart(spark):
     assert all(int(date[:2]) <= 12 < int(date[3:5]) for date in new)
 
 
+def test_one_date_has_one_pseudonym_in_all_forms(spark):
+    # Made-up dates.
+    forms = ["1999-12-31", "12/31/1999", "31.12.1999", "1990-05-01", "1/5/1990", "01.05.1990", "5/17/2024", "2024-05-17"]
+    new = [r.text for _, r in sorted(replaced(spark, forms).items())]
+    day = lambda text: sorted(map(int, re.findall("[0-9]+", text)))
+    assert day(new[0]) == day(new[1]) == day(new[2]) and day(new[3]) == day(new[4]) == day(new[5]) and day(new[6]) == day(new[7])
+    assert not set(new) & set(forms) and len({*map(str, map(day, new))}) == 3
+
+
+def test_addresses_and_numbers_keep_apart_and_valid(spark):
+    # Made-up addresses: long names that differ in a few letters, and names in other alphabets.
+    names = [f"{'z' * (12 - n)}{'a' * n}" for n in range(12)] + [f"aaaaaaaaaa{a}{b}" for a in "wxyz" for b in "wxyz"] + ["иван", "ивана", "josé", "jose", "李雷"]
+    new = [r.text for r in replaced(spark, [f"{name}@example.com" for name in names]).values()]
+    assert len(set(new)) == len(names) and not {name + "@example.com" for name in names} & set(new)
+    assert not any(re.search("[^ -~]", text) for text in new)
+    numbers = [f"{n:03}-{n % 98 + 1:02}-{n * 7 + 1:04}" for n in range(1, 665)]
+    new = [r.text for r in replaced(spark, numbers).values()]
+    assert len(set(new)) == len(numbers) and all(re.fullmatch(pseudonyms.SOCIAL_SECURITY, text) for text in new)
+
+
+def test_the_key_is_in_no_plan(spark):
+    result = pseudonyms.pseudonymized(spark.createDataFrame([(1, "1980-02-29")], "doc_id int, text string"), "a very secret key")
+    result.collect()
+    assert "very secret" not in result._jdf.queryExecution().toString()
+
+
 def test_network_is_a_permutation(spark):
-    numbers = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), 319, 229, "k", F.lit("t")).alias("n"))
+    numbers = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), 319, 229, F.lit("k"), F.lit("t")).alias("n"))
     assert numbers.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()[:] == (319 * 229, 0, 319 * 229 - 1)
 
 
