@@ -33,17 +33,19 @@ class ForwardTrie(dict):
     """Token counts of pieces: a mapping that computes what it lacks.
 
     Of equally likely cuts the one with fewer tokens counts. Beyond ``max_nodes`` nodes
-    the trie starts anew, and pieces of more than ``max_depth`` bytes are scored without
-    entering it; neither changes a result.
+    the trie starts anew. The words met since its last start keep their counts until the
+    next one, so frequent words stay. Pieces of more than ``max_depth`` bytes are scored
+    without entering the trie. None of this changes a result.
     """
 
-    def __init__(self, scores: dict[bytes, float], max_nodes: int = 500_000, max_depth: int = 64):
+    def __init__(self, scores: dict[bytes, float], max_nodes: int = 1_000_000, max_depth: int = 64):
         super().__init__()
         self.scores, self.max_nodes, self.max_depth = scores, max_nodes, max_depth
         self.longest = max(map(len, scores), default=1)
         self._start()
 
     def _start(self) -> None:
+        self._older = dict(self)
         self.clear()
         self._child: dict[int, int] = {}
         self._best: list[tuple[float, int]] = [(0.0, 0)]  # score and negated token count of each prefix
@@ -59,6 +61,10 @@ class ForwardTrie(dict):
         return found
 
     def __missing__(self, word: str) -> int:
+        count = self._older.get(word)
+        if count is not None:
+            self[word] = count
+            return count
         piece = word.encode()
         if len(piece) > self.max_depth:
             path = [(0.0, 0)]
