@@ -24,6 +24,8 @@ from ovenflow.llm.common import materialized
 
 #: Documents of one source and size that share out their copies among themselves.
 _CELL_ROWS = 4096
+#: Tasks that share the documents of one source and size when these get their copies.
+_SPLITS = 32
 
 #: Largest distance of the expected words from a target, as a share of the source's words.
 _TOLERANCE = 1e-6
@@ -125,7 +127,10 @@ def plan_mixture(
 
     # Many documents of equal source and size are dealt out to cells, each with its part of the copies.
     place = F.xxhash64("id")
-    dealt = rows.join(materialized(whole), ["source_key", "size"]).withColumn("cell", F.pmod(place, F.ceil(F.col("n") / _CELL_ROWS)))
+    # The join splits them over several tasks, too.
+    copies = materialized(whole).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(_SPLITS - 1))))
+    dealt = rows.withColumn("split", F.pmod(place, F.lit(_SPLITS)).cast("int")).join(copies, ["source_key", "size", "split"])
+    dealt = dealt.withColumn("cell", F.pmod(place, F.ceil(F.col("n") / _CELL_ROWS)))
     cell = Window.partitionBy("source_key", "size", "cell")
     more = F.round(F.count("*").over(cell) * (F.col("copies") % F.col("n")) / F.col("n"))
     taken = F.expr("copies div n") + F.when(F.row_number().over(cell.orderBy(place, "id")) <= more, 1).otherwise(0)
