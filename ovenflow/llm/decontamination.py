@@ -4,8 +4,9 @@ A passage counts as found where ``window`` consecutive words of a benchmark item
 a document. Both sides hash every run of ``gram`` words and keep, of each ``window - gram
 + 1`` neighbouring hashes, the smallest. A shared window has the same hashes on both
 sides, so it keeps the same one: joining the kept hashes misses no shared window. Each
-joined place is then extended word by word to both sides, which confirms the match and
-gives its true extent.
+kept run is extended to the windows around it, and the join compares these words, too. So a
+common phrase pairs no document with an item unless they share a whole window, and items
+that share a window meet a document as one row.
 
 The benchmark's hashes also set bits in a map of fixed size that is sent to all tasks.
 Documents send only places whose bit is set to the join, a small part of the corpus. A
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenflow.llm.common import materialized, slices
@@ -102,7 +103,7 @@ def _benchmark_places(benchmark: DataFrame, id_col: str, text_col: str, window:
 
     id_type = benchmark.schema[id_col].dataType.simpleString()
     found = benchmark.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, f"item_id {id_type}, places {_PLACE_DDL}")
-    return found.select("item_id", F.inline("places")).drop("at").withColumn("size", F.size(F.split("gram", " ")))
+    return found.select("item_id", F.inline("places")).drop("at")
 
 
 def _document_places(documents: DataFrame, id_col: str, text_col: str, window: int, gram: int, short: list[int], bit_map: np.ndarray) -> DataFrame:
@@ -147,13 +148,22 @@ def _bit_map(places: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _equal_start(one: str, other: str, most: int) -> Column:
-    """How many first entries two arrays share, up to ``most``."""
-    shared = F.lit(0)
-    for n in range(1, most + 1):
-        same = (F.size(one) >= n) & (F.size(other) >= n) & (F.slice(one, 1, n) == F.slice(other, 1, n))
-        shared = shared + same.cast("int")
-    return shared
+def _windows(places: DataFrame, reach: int) -> DataFrame:
+    """The windows that hold each place: ``left``, the words taken before it, and ``around``, the other words.
+
+    A place without neighbours is that of a short item and stands for itself.
+    """
+    fits = F.filter(F.sequence(F.lit(0), F.lit(reach)), lambda left: (F.size("before") >= left) & (F.size("after") >= reach - left))
+    others = lambda left: F.concat_ws(" ", F.slice("before", F.lit(1), left), F.slice("after", F.lit(1), reach - left))
+    windows = F.transform(fits, lambda left: F.struct(left.alias("left"), others(left).alias("around")))
+    alone = F.array(F.struct(F.lit(0).alias("left"), F.lit("").alias("around")))
+    kept = [c for c in places.columns if c not in ("before", "after")]
+    return places.select(*kept, F.inline(F.when(F.size("before") + F.size("after") == 0, alone).otherwise(windows)))
+
+
+def _shared_windows(places: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+    """A row for each place of a document and window around it that some item has, with these items."""
+    return _windows(places, reach).join(items, ["hash", "gram", "left", "around"])
 
 
 def benchmark_overlap(
@@ -169,26 +179,23 @@ def benchmark_overlap(
     """How far each document repeats benchmark items.
 
     Returns a row for each row of ``documents``: the id column, ``n_words``, ``n_hit``
-    (words inside any found passage), ``spans`` (the passages as word ranges, end
+    (words inside any found window), ``spans`` (the windows found as word ranges, end
     excluded) and ``items`` (the ids, as strings, of the items found, sorted). An item of
     fewer than ``window`` words is found only as a whole. Null and empty texts have no
     words and no passages; a null item id marks words but isn't listed. Extra columns are
     not read.
     """
-    known = materialized(_benchmark_places(benchmark, item_id_col, item_text_col, window, gram))
-    short = [row[0] for row in known.where(F.size("before") + F.size("after") == 0).select("size").distinct().collect() if row[0] < window]
-    marked = _document_places(documents, id_col, text_col, window, gram, sorted(short), _bit_map(known))
+    reach = window - gram
+    found = _windows(_benchmark_places(benchmark, item_id_col, item_text_col, window, gram), reach)
+    items = materialized(found.groupBy("hash", "gram", "left", "around").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
+    short = [row.size for row in items.where("around = ''").select(F.size(F.split("gram", " ")).alias("size")).distinct().collect() if row.size < window]
+    marked = _document_places(documents, id_col, text_col, window, gram, sorted(short), _bit_map(items))
     marked = materialized(marked.withColumn("row", F.monotonically_increasing_id()))
     places = marked.where(F.size("places") > 0).select("row", F.inline("places"))
-    items = known.select("hash", "gram", "size", "item_id", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
-    joined = places.join(items, ["hash", "gram"]).select(
-        "row", "item_id", "at", "size", _equal_start("before", "item_before", window - gram).alias("left"), _equal_start("after", "item_after", window - gram).alias("right"),
-        (F.size("item_before") + F.size("item_after") == 0).alias("whole"),
-    )
-    joined = joined.where((F.col("left") + F.col("right") + F.col("size") >= window) | F.col("whole"))
-    span = F.transform("at", lambda p: F.struct((p - F.col("left")).alias("start"), (p + F.col("size") + F.col("right")).alias("end")))
-    hits = joined.groupBy("row").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(span)))).alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")
+    length = F.when(F.col("around") == "", F.size(F.split("gram", " "))).otherwise(window)
+    span = F.transform("at", lambda p: F.struct((p - F.col("left")).alias("start"), (p - F.col("left") + length).alias("end")))
+    hits = _shared_windows(places, items, reach).groupBy("row").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(span)))).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     )
     covered = F.expr(
         "aggregate(spans, named_struct('reached', 0, 'n', 0L), (done, s) -> named_struct('reached', greatest(done.reached, s.end),"

@@ -5,6 +5,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from ovenflow.llm import components, decontamination, simhash
 
@@ -126,6 +127,19 @@ def test_overlap_equals_brute_force(spark):
     assert decontamination.overlap_digests(docs.limit(0), bench).count() == 0
 
 
+def test_a_common_phrase_pairs_no_documents_with_items(spark):
+    phrase = "in the course of the last few"
+    around = lambda kind: F.concat_ws(" ", *[F.concat(F.lit(f"{kind}{i}x"), "id") for i in range(5)], F.lit(phrase), *[F.concat(F.lit(f"{kind}{i}y"), "id") for i in range(5)])
+    docs, bench = spark.range(400).select("id", around("d").alias("text")), spark.range(200).select("id", around("b").alias("text"))
+    copies = bench.where("id < 3").select((F.col("id") + 1000).alias("id"), "text")
+    places = decontamination._benchmark_places(docs.union(copies), "id", "text", 10, 5).withColumnRenamed("item_id", "row")
+    items = decontamination._windows(decontamination._benchmark_places(bench, "id", "text", 10, 5), 5).groupBy("hash", "gram", "left", "around").count()
+    assert places.join(items, ["hash", "gram"]).count() > 10_000
+    assert {r.row for r in decontamination._shared_windows(places, items, 5).collect()} == {1000, 1001, 1002}
+    found = decontamination.benchmark_overlap(docs.union(copies), bench, "id", "text", "id").where("n_hit > 0")
+    assert {(r.id, r.n_hit, *r["items"]) for r in found.collect()} == {(1000, 17, "0"), (1001, 17, "1"), (1002, 17, "2")}
+
+
 def test_clean_documents_stay_whatever_their_ids(spark):
     passage = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(None, passage), (None, "clean"), (1, f"so {passage} then"), (1, "clean"), (2, None)], "doc_id bigint, text string")
