@@ -25,8 +25,16 @@ BRONZE_CLUSTER_KEYS = {"transactions": ("franchiseID",)}
 BRONZE_CLUSTER_TIEBREAK = {"transactions": ("dateTime", "transactionID")}
 
 
+LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
+
+
 def with_lineage(raw: DataFrame, qualified_source: str) -> DataFrame:
-    """All source columns, then ``_ingested_at`` and ``_source_table``."""
+    """All source columns, then ``_ingested_at`` and ``_source_table``.
+
+    Rows copied from another bronze table keep theirs.
+    """
+    if set(LINEAGE_COLUMNS) <= set(raw.columns):
+        return raw
     return raw.select(
         "*",
         F.current_timestamp().alias("_ingested_at"),

@@ -42,6 +42,8 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "repeat_customers_by_franchise": ("silver_transactions",),
     "customer_retention": ("silver_transactions",),
     "revenue_overstatement": ("silver_transactions", "kept_sales"),
+    "shop_distances": ("silver_franchises",),
+    "franchise_neighbours": ("shop_distances", "silver_transactions"),
     "revenue_reconciliation": (
         "daily_sales_by_franchise", "sales_by_product", "franchise_performance",
         "sales_by_country", "top_customers",
