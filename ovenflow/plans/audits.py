@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -123,26 +123,27 @@ def card_number_exclusion(
 ) -> DataFrame:
     """Per silver and gold table: card-number columns by name and rows holding a raw card number.
 
-    Each table's string values are unpivoted to (row, value) pairs and semi-joined
-    with the distinct raw card numbers, so the check is one shuffle join per table.
+    The distinct string values of all tables are compared with the distinct raw card numbers
+    first. Only a table that holds one of them has its rows counted, one shuffle join each.
     """
     cards = raw_sales.select(F.col("cardNumber").alias("_value")).where(F.col("_value").isNotNull()).distinct()
     # Only strings as long as some card number can equal one; the set of lengths is
     # tiny, so it is collected and used to drop almost every value before the join.
     lengths = [r[0] for r in cards.select(F.length("_value")).distinct().collect()]
+
+    def values(df: DataFrame, *columns: Column) -> DataFrame:
+        strings = [F.when(F.length(f.name).isin(lengths), F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        found = F.array(*strings) if strings else F.array().cast("array<string>")
+        return df.select(*columns, F.explode(found).alias("_value")).where(F.col("_value").isNotNull())
+
+    checked = {key: df for key, df in tables.items() if key[0] != "bronze"}
+    held = _union([values(df, F.lit(".".join(key)).alias("_table")) for key, df in checked.items()]).distinct()
+    leaking = {r[0] for r in held.join(cards, "_value", "left_semi").select("_table").distinct().collect()}
     frames = []
-    for (layer, name), df in tables.items():
-        if layer == "bronze":
-            continue
+    for (layer, name), df in checked.items():
         card_columns = sum(1 for c in df.columns if c.lower().replace("_", "") == "cardnumber")
-        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        if strings:
-            candidates = [F.when(F.length(c).isin(lengths), F.col(c)) for c in strings]
-            values = df.select(
-                F.monotonically_increasing_id().alias("_row"),
-                F.explode(F.array(*candidates)).alias("_value"),
-            ).where(F.col("_value").isNotNull())
-            hits = values.join(cards, "_value", "left_semi").agg(
+        if f"{layer}.{name}" in leaking:
+            hits = values(df.withColumn("_row", F.monotonically_increasing_id()), F.col("_row")).join(cards, "_value", "left_semi").agg(
                 F.count_distinct("_row").cast("bigint").alias("card_values")
             )
         else:
