@@ -115,7 +115,7 @@ TRANSACTION_COLUMNS = (
 
 
 def type_transactions(bronze: DataFrame) -> DataFrame:
-    """Typed and cleaned sale columns; the card number is left out on purpose."""
+    """Typed and cleaned sales without what follows from their date; the card number is left out on purpose."""
     ts_type = bronze.schema["dateTime"].dataType
     sale_date = utc_date(F.col("dateTime"), ts_type)
     return bronze.select(
@@ -136,11 +136,6 @@ def type_transactions(bronze: DataFrame) -> DataFrame:
         "franchise_id",
         "transaction_ts",
         "transaction_date",
-        F.year("transaction_date").alias("transaction_year"),
-        F.month("transaction_date").alias("transaction_month"),
-        F.dayofmonth("transaction_date").alias("transaction_day"),
-        year_month(F.col("transaction_date")).alias("transaction_year_month"),
-        weekday_name(F.col("transaction_date")).alias("transaction_day_of_week"),
         trim_spaces("product").alias("product"),
         F.col("quantity").cast("int").alias("quantity"),
         to_money(F.col("unitPrice")).alias("unit_price"),
@@ -150,6 +145,23 @@ def type_transactions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_customers(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+    """Typed sales with their customer's attributes: the part of silver sales that has to be shuffled."""
+    return type_transactions(bronze).join(customer_attributes(customers), "customer_id", "left")
+
+
+def completed_sales(sales: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Adds the franchise attributes and the calendar columns to :func:`sales_with_customers`."""
+    day = F.col("transaction_date")
+    return sales.join(franchise_attributes(franchises), "franchise_id", "left").withColumns({
+        "transaction_year": F.year(day),
+        "transaction_month": F.month(day),
+        "transaction_day": F.dayofmonth(day),
+        "transaction_year_month": year_month(day),
+        "transaction_day_of_week": weekday_name(day),
+    }).select(*TRANSACTION_COLUMNS)
+
+
 def project_transactions(bronze: DataFrame, franchises: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed sales with franchise and customer attributes, before any rule is applied.
 
@@ -159,11 +171,7 @@ def project_transactions(bronze: DataFrame, franchises: DataFrame, customers: Da
     broadcasts a dimension that turns out small and splits hot keys such as the
     flagship franchise when it shuffles.
     """
-    typed = type_transactions(bronze)
-    joined = typed.join(franchise_attributes(franchises), "franchise_id", "left").join(
-        customer_attributes(customers), "customer_id", "left"
-    )
-    return joined.select(*TRANSACTION_COLUMNS)
+    return completed_sales(sales_with_customers(bronze, customers), franchises)
 
 
 def enrich_transactions(bronze: DataFrame, franchises: DataFrame, customers: DataFrame) -> DataFrame:

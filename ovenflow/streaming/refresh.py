@@ -123,6 +123,9 @@ log = logging.getLogger(__name__)
 # (about 1 TB with 100 MB files) so a failure replays one slice, not everything.
 DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
 
+#: Franchises sent to every executor to meet the sales there, about 100 bytes each; more are joined by a shuffle.
+MAX_BROADCAST_FRANCHISES = 1_000_000
+
 #: Registry entry of the classifier that scores an environment's reviews.
 CLASSIFIER: TableKey = ("silver", "_review_classifier")
 
@@ -375,18 +378,18 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         log.info("refresh %s: %s took %.1f s", run_id, label, now - clock)
         clock = now
 
-    def start(key: TableKey, stream: DataFrame, transform=None, rules=()) -> tuple[StreamingQuery, WriteStats]:
+    def start(key: TableKey, stream: DataFrame, transform=None, rules=(), complete=None) -> tuple[StreamingQuery, WriteStats]:
         e = stream_entry(key)
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
         return append_stream(
             spark, stream, location=e["location"], checkpoint=e["checkpoint"], metrics_location=e["metrics"],
-            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak, before_write=held.check,
+            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak, before_write=held.check, complete=complete,
         )
 
-    def start_silver(bronze_name: str, name: str, transform) -> tuple[StreamingQuery, WriteStats]:
+    def start_silver(bronze_name: str, name: str, transform, complete=None) -> tuple[StreamingQuery, WriteStats]:
         location = stream_entry(("bronze", bronze_name))["location"]
         stream = read_stored_stream(spark, location, bronze_schema(bronze_name), max_files)
-        return start(("silver", name), stream, transform, RULES_BY_TABLE[name])
+        return start(("silver", name), stream, transform, RULES_BY_TABLE[name], complete)
 
     def stored(key: TableKey) -> DataFrame:
         return read_stored(spark, stream_entry(key)["location"], table_schema(spark, key))
@@ -410,12 +413,21 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
     })
     stage_done("silver dimensions")
 
-    # 3. the sales fact, joined to the dimensions as stored right now
+    # 3. the sales fact, joined to the dimensions as stored right now. Sales are shuffled for
+    # their customers and their clustered place only; franchises come to the sales there.
     def enrich(batch: DataFrame) -> DataFrame:
+        return silver.sales_with_customers(batch, stored(("silver", "customers")))
+
+    def enrich_wholly(batch: DataFrame) -> DataFrame:
         return silver.project_transactions(batch, stored(("silver", "franchises")), stored(("silver", "customers")))
 
+    def complete(sales: DataFrame) -> DataFrame:
+        return silver.completed_sales(sales, F.broadcast(stored(("silver", "franchises"))))
+
     if ("silver", "transactions") in wanted:
-        finish({("silver", "transactions"): start_silver("transactions", "transactions", enrich)})
+        few = _recorded(spark, stream_entry(("silver", "franchises"))["metrics"])[0] <= MAX_BROADCAST_FRANCHISES
+        steps = (enrich, complete) if few else (enrich_wholly,)
+        finish({("silver", "transactions"): start_silver("transactions", "transactions", *steps)})
         stage_done("silver transactions")
 
     # 4. marts whose inputs changed: sales first, then scoring and the sentiment mart

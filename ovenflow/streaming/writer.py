@@ -24,6 +24,9 @@ METRICS_SCHEMA = (
     "rule string, action string, passed bigint, failed bigint"
 )
 
+#: Stored tables are read far more often than written, and ids and card numbers shrink by a third more than with Spark's default.
+COMPRESSION = "zstd"
+
 
 @dataclass
 class WriteStats:
@@ -43,20 +46,27 @@ def _observed_write(
     cluster_keys: tuple[str, ...],
     tiebreak: tuple[str, ...],
     mode: str,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+    placed: bool = False,
 ) -> dict:
     """Write ``df`` to ``path`` with drop rules applied, observing checks on the way.
 
+    ``complete`` adds columns once the rows are in their clustered place, so that these are
+    not shuffled; it must leave the rows where they are. ``placed`` rows are there already.
+
     The observation sits after the range repartition: sampling the range bounds
     re-reads the input, and counting before it would count rows twice.
     """
     out = df
-    if cluster_keys:
+    if cluster_keys and not placed:
         out = out.repartitionByRange(*[F.col(c) for c in cluster_keys + tiebreak])
+    if complete:
+        out = complete(out)
     observation = Observation(f"{table_name}_{uuid.uuid4().hex}")
     out = enforce(out.observe(observation, *rule_observations(rules)), rules)
     if cluster_keys:
         out = out.sortWithinPartitions(*[F.col(c) for c in cluster_keys + tiebreak])
-    out.write.mode(mode).parquet(path)
+    out.write.mode(mode).option("compression", COMPRESSION).parquet(path)
     return observation.get
 
 
@@ -90,12 +100,14 @@ def append_stream(
     tiebreak: tuple[str, ...] = (),
     query_name: str | None = None,
     before_write: Callable[[], None] = lambda: None,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Start draining ``stream`` into ``location``; returns (query, stats).
 
     The trigger is ``availableNow``: everything that is there now is processed in one
     or more micro-batches, then the query stops. Call ``query.awaitTermination()``.
     ``before_write`` is called ahead of each batch; if it raises, the query ends.
+    ``complete`` adds columns to the transformed rows after they were clustered.
     """
     stats = WriteStats()
 
@@ -104,7 +116,7 @@ def append_stream(
         tag = f"batch-{epoch_id:012d}"
         rows = transform(batch) if transform else batch
         observed = _observed_write(
-            rows, f"{location}/{tag}", table_name, rules, cluster_keys, tiebreak, "overwrite"
+            rows, f"{location}/{tag}", table_name, rules, cluster_keys, tiebreak, "overwrite", complete
         )
         _store_metrics(spark, f"{metrics_location}/{tag}", _metric_rows(tag, table_name, rules, observed))
         checked = int(observed.get("rows_checked") or 0)
@@ -134,9 +146,13 @@ def rebuild(
     rules: Sequence[Rule] = (),
     cluster_keys: tuple[str, ...] = (),
     tiebreak: tuple[str, ...] = (),
+    placed: bool = False,
 ) -> WriteStats:
-    """Write a rebuilt result to a new folder; it becomes current once recorded."""
-    observed = _observed_write(df, location, table_name, rules, cluster_keys, tiebreak, "errorifexists")
+    """Write a rebuilt result to a new folder; it becomes current once recorded.
+
+    ``placed`` says that the rows are partitioned by ranges of the clustering keys already.
+    """
+    observed = _observed_write(df, location, table_name, rules, cluster_keys, tiebreak, "errorifexists", placed=placed)
     _store_metrics(spark, metrics_location, _metric_rows("run", table_name, rules, observed))
     checked = int(observed.get("rows_checked") or 0)
     dropped = int(observed.get("rows_dropped") or 0)
