@@ -43,12 +43,15 @@ class SalesMart:
     ``keys`` map columns of sales to the mart's, ``distinct`` maps columns of the mart to the
     sales column whose distinct values they count, and ``dates`` names the first and last day.
     All but the columns that ``finish`` adds can be summed up from parts of the sales.
+    ``sets`` says that a row's distinct values are few enough to be gathered in one place, as a
+    customer's products and franchises are, but not a franchise's customers.
     """
 
     keys: dict[str, str]
     distinct: dict[str, str]
     dates: tuple[str, ...]
     finish: Callable[[DataFrame], DataFrame]
+    sets: bool = False
 
     def date_range(self, columns: tuple[str, str]) -> list[Column]:
         return [pick(column).alias(name) for pick, column, name in zip((F.min, F.max), columns, self.dates)]
@@ -112,7 +115,7 @@ SALES_MARTS = {
     "sales_by_product": SalesMart({"product": "product"}, {"unique_customers": "customer_id", "selling_franchises": "franchise_id"}, (), _finish_product),
     "franchise_performance": SalesMart(FRANCHISE_KEYS, {"unique_customers": "customer_id"}, ("first_sale_date", "last_sale_date"), _finish_franchise),
     "sales_by_country": SalesMart({"franchise_country": "country"}, {"active_franchises": "franchise_id", "unique_customers": "customer_id"}, (), _finish_country),
-    "top_customers": SalesMart(CUSTOMER_KEYS, {"franchises_visited": "franchise_id", "distinct_products": "product"}, ("first_purchase_date", "last_purchase_date"), _finish_customer),
+    "top_customers": SalesMart(CUSTOMER_KEYS, {"franchises_visited": "franchise_id", "distinct_products": "product"}, ("first_purchase_date", "last_purchase_date"), _finish_customer, sets=True),
 }
 
 

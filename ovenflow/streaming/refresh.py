@@ -431,7 +431,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         stage_done("silver transactions")
 
     # 4. marts whose inputs changed: sales first, then scoring and the sentiment mart
-    def rebuild_mart(key: TableKey, df: DataFrame, inputs: str) -> dict:
+    def rebuild_mart(key: TableKey, df: DataFrame, inputs: str, placed: bool = False) -> dict:
         held.check()
         layer, name = key
         location = f"{target.table_root(layer, name)}/run-{run_id}"
@@ -439,7 +439,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
         stats[key] = rebuild(
             spark, df, location=location, metrics_location=metrics, table_name=name,
-            cluster_keys=keys, tiebreak=tiebreak,
+            cluster_keys=keys, tiebreak=tiebreak, placed=placed,
         ).rows_written
         return {"layer": layer, "table_name": name, "kind": "rebuilt", "location": location, "checkpoint": None,
                 "metrics": metrics, "generation": 0, "run_id": run_id, "inputs": inputs}
@@ -469,7 +469,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         """Brings a sales mart up to date; None if there are no new sales."""
         key, schema = ("gold", name), table_schema(spark, ("silver", "transactions"))
         entry = entries.get(key, {})
-        covered = None if rebuild_keys else covered_by(entry.get("inputs"), sales_entry["generation"])
+        covered = None if rebuild_keys else covered_by(entry.get("inputs"), sales_entry["generation"], gold.SALES_MARTS[name])
         batches = _new_batches(spark, sales_entry["metrics"], covered["batch"] if covered else "")
         if entry and covered and not batches:
             stats[key] = _recorded(spark, entry["metrics"])[0]
@@ -478,9 +478,10 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         before = read_stored(spark, entry["location"], table_schema(spark, key)) if covered else None
         pairs = f"{target.root}/_pairs/{name}/run-{run_id}"
         held.check()
-        mart, folders = merged_mart(spark, gold.SALES_MARTS[name], sales, before, covered["pairs"] if covered else [], pairs)
-        last = batches[-1] if batches else ""
-        return rebuild_mart(key, mart, json.dumps({"generation": sales_entry["generation"], "batch": last, "pairs": folders}))
+        cluster = sum(CLUSTERING.get(key, ((), ())), ())
+        mart, folders = merged_mart(spark, gold.SALES_MARTS[name], sales, before, covered["pairs"] if covered else [], pairs, cluster)
+        inputs = {"generation": sales_entry["generation"], "batch": batches[-1] if batches else "", "pairs": folders, "sets": gold.SALES_MARTS[name].sets}
+        return rebuild_mart(key, mart, json.dumps(inputs), placed=bool(cluster))
 
     due = [name for name in gold.SALES_MARTS if ("gold", name) in wanted]
     if due:
