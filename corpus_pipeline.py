@@ -38,7 +38,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs every text into token ids, ready for training, beside the text that they decode to."""
-    return byte_bpe.decode(byte_bpe.encode(docs, rank_path()), rank_path())
+    return byte_bpe.encode_and_decode(docs, rank_path())
 
 
 STAGES = [

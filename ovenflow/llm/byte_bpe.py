@@ -221,6 +221,23 @@ def decode_ids(ids: bytes, tokens: dict[int, bytes], block: int = 65_536) -> str
     return "".join(text)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
+    """Batches of ids and texts as ids, numbers of tokens and packed token ids."""
+    pieces = _encoder(rank_file)
+    for batch in slices(batches):
+        ids = [encode_text(text or "", pieces) for text in batch.column(1).to_pylist()]
+        counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], [batch.schema.names[0], "n_tokens", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
+    """The batches of :func:`_encoded` with the texts of their token ids."""
+    tokens = _token_bytes(rank_file)
+    for batch in slices(batches):
+        texts = pa.array([decode_ids(ids or b"", tokens) for ids in batch.column(2).to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+
+
 def encode(documents: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text.
 
@@ -231,15 +248,8 @@ def encode(documents: DataFrame, rank_path: str, id_col: str = "doc_id", text_co
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     id_type = documents.schema[id_col].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _encoder(ranks.value)
-        for batch in slices(batches):
-            ids = [encode_text(text or "", pieces) for text in batch.column(1).to_pylist()]
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], [id_col, "n_tokens", "token_ids"])
-
-    return documents.select(id_col, F.col(text_col).cast("string")).mapInArrow(run, f"`{id_col}` {id_type}, n_tokens bigint, token_ids binary")
+    texts = documents.select(id_col, F.col(text_col).cast("string"))
+    return texts.mapInArrow(lambda batches: _encoded(batches, ranks.value), f"`{id_col}` {id_type}, n_tokens bigint, token_ids binary")
 
 
 def decode(encoded: DataFrame, rank_path: str, id_col: str = "doc_id") -> DataFrame:
@@ -249,19 +259,27 @@ def decode(encoded: DataFrame, rank_path: str, id_col: str = "doc_id") -> DataFr
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     id_type = encoded.schema[id_col].dataType.simpleString()
+    ids = encoded.select(id_col, "n_tokens", "token_ids")
+    return ids.mapInArrow(lambda batches: _decoded(batches, ranks.value), f"`{id_col}` {id_type}, n_tokens bigint, token_ids binary, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _token_bytes(ranks.value)
-        for batch in slices(batches):
-            texts = pa.array([decode_ids(ids or b"", tokens) for ids in batch.column(2).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [id_col, "n_tokens", "token_ids", "text"])
 
-    return encoded.select(id_col, "n_tokens", "token_ids").mapInArrow(run, f"`{id_col}` {id_type}, n_tokens bigint, token_ids binary, text string")
+def encode_and_decode(documents: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`'s rows, in one pass.
+
+    One after the other, they take two Python workers for each running task. Workers are
+    reused for either part, so that in time all of them would hold an encoder, of some 400 MB.
+    """
+    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    id_type = documents.schema[id_col].dataType.simpleString()
+    texts = documents.select(id_col, F.col(text_col).cast("string"))
+    return texts.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, ranks.value), ranks.value), f"`{id_col}` {id_type}, n_tokens bigint, token_ids binary, text string"
+    )
 
 
 def round_trip_digests(documents: DataFrame, rank_path: str) -> DataFrame:
     """Encodes and decodes every text and returns digests of both results per document."""
-    decoded = decode(encode(documents, rank_path), rank_path)
+    decoded = encode_and_decode(documents, rank_path)
     return decoded.select(
         "doc_id",
         "n_tokens",

@@ -40,6 +40,15 @@ def test_encoding_equals_library_and_round_trips(spark, library, ranks):
     assert byte_bpe.encode(docs.limit(0), RANK_PATH).count() == 0
 
 
+def test_round_trip_takes_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "id bigint, body string")
+    both = byte_bpe.encode_and_decode(docs, RANK_PATH, "id", "body")
+    assert sorted(both.collect()) == sorted(byte_bpe.decode(byte_bpe.encode(docs, RANK_PATH, "id", "body"), RANK_PATH, "id").collect())
+    digests = byte_bpe.round_trip_digests(docs.toDF("doc_id", "text"), RANK_PATH)
+    for rows in (both, digests):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_transducer_equals_library_on_random_pieces_even_when_states_are_dropped(ranks, library):
     chance = random.Random(7)
     tokens = list(ranks)
