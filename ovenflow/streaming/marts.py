@@ -28,6 +28,9 @@ from ovenflow.streaming.writer import COMPRESSION
 #: Folders of pairs a mart may gather before they are merged into one.
 MAX_PAIR_FOLDERS = 24
 
+#: New sales whose customers are sent to every executor, to pick there what is stored about them, less than 100 bytes each; more meet all that is stored by a shuffle.
+MAX_BROADCAST_SALES = 2_000_000
+
 MEASURES = ("total_orders", "total_units", "total_revenue")
 
 
@@ -42,7 +45,13 @@ def covered_by(inputs: str | None, generation: int, mart: SalesMart) -> dict | N
     return covered if covered and covered["generation"] == generation and covered.get("sets", False) == mart.sets else None
 
 
-def _new_pairs(spark: SparkSession, mart: SalesMart, keyed: DataFrame, folders: list[str], merge: bool, new_folder: str) -> list[DataFrame]:
+def _sharing(known: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """The ``known`` rows whose ``column`` has a value that ``new`` rows have too; they stay where they are."""
+    values = new.select(F.col(column).alias("_value")).distinct()
+    return known.join(F.broadcast(values), known[column].eqNullSafe(values["_value"]), "left_semi")
+
+
+def _new_pairs(spark: SparkSession, mart: SalesMart, keyed: DataFrame, folders: list[str], merge: bool, new_folder: str, few: bool) -> list[DataFrame]:
     """Stores each counted value that is new to its key as a row of its own; returns them, to be counted."""
     keys, parts = list(mart.keys.values()), []
     for name, counted in mart.distinct.items():
@@ -50,7 +59,8 @@ def _new_pairs(spark: SparkSession, mart: SalesMart, keyed: DataFrame, folders:
         schema: StructType = pairs.schema
         if folders:
             known = spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in folders])
-            pairs = pairs.join(known, null_safe_match(pairs, known, pairs.columns), "left_anti")
+            near = _sharing(known, keyed.select(F.col(f"_sale.{counted}").alias("_counted")), "_counted") if few else known
+            pairs = pairs.join(near, null_safe_match(pairs, near, pairs.columns), "left_anti")
         new = pairs.withColumn("_new", F.lit(True))
         if merge:
             new = new.unionByName(known.withColumn("_new", F.lit(False)))
@@ -59,7 +69,7 @@ def _new_pairs(spark: SparkSession, mart: SalesMart, keyed: DataFrame, folders:
     return parts
 
 
-def _new_sets(spark: SparkSession, mart: SalesMart, measured: DataFrame, folders: list[str], merge: bool, new_folder: str) -> DataFrame:
+def _new_sets(spark: SparkSession, mart: SalesMart, measured: DataFrame, folders: list[str], merge: bool, new_folder: str, few: bool) -> DataFrame:
     """Stores the new values of each key as sets, beside its sums; returns the sums and the sets' sizes.
 
     So sales are shuffled once for sums and counts alike.
@@ -69,6 +79,8 @@ def _new_sets(spark: SparkSession, mart: SalesMart, measured: DataFrame, folders
     schema = new.schema
     if folders:
         stored = spark.read.schema(schema).parquet(*folders)
+        if few and not merge:  # a merged folder takes all that is stored
+            stored = _sharing(stored, measured, keys[0])
         known = stored.groupBy(*keys).agg(*[F.flatten(F.collect_list(f"_{name}")).alias(f"_{name}") for name in names])
         unseen = [F.when(known[f"_{name}"].isNull(), new[f"_{name}"]).otherwise(F.array_except(new[f"_{name}"], known[f"_{name}"])).alias(f"_{name}") for name in names]
         new = new.join(known, null_safe_match(new, known, keys), "left").select(*[new[c] for c in schema.names if c not in {f"_{name}" for name in names}], *unseen)
@@ -87,12 +99,13 @@ def _sums(mart: SalesMart) -> list[Column]:
 
 
 def merged_mart(
-    spark: SparkSession, mart: SalesMart, sales: DataFrame, stored: DataFrame | None, pair_folders: list[str], new_folder: str, cluster: tuple[str, ...] = ()
+    spark: SparkSession, mart: SalesMart, sales: DataFrame, stored: DataFrame | None, pair_folders: list[str], new_folder: str, cluster: tuple[str, ...] = (), few: bool = False
 ) -> tuple[DataFrame, list[str]]:
     """The mart after ``sales``, and the folders that then hold its counted values.
 
     ``stored`` is the mart before them, or None if it had no sales yet. New values go to ``new_folder``.
     With ``cluster``, some of the mart's keys, its rows come partitioned by ranges of these.
+    ``few`` sales, at most :data:`MAX_BROADCAST_SALES`, shuffle only the stored values they may add to.
     """
     keys = list(mart.keys.values())
     keyed = sales.select(*[F.col(c).alias(a) for c, a in mart.keys.items()], F.struct("*").alias("_sale"))
@@ -102,9 +115,9 @@ def merged_mart(
     )
     merge = len(pair_folders) >= MAX_PAIR_FOLDERS
     if mart.sets:
-        parts = [_new_sets(spark, mart, measured, pair_folders, merge, new_folder)]
+        parts = [_new_sets(spark, mart, measured, pair_folders, merge, new_folder, few)]
     else:
-        parts = [measured, *_new_pairs(spark, mart, keyed, pair_folders, merge, new_folder)]
+        parts = [measured, *_new_pairs(spark, mart, keyed, pair_folders, merge, new_folder, few)]
     if stored is not None:
         parts.append(stored.select(*keys, *MEASURES, *mart.distinct, *mart.dates))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -46,7 +46,7 @@ from ovenflow.sources.tables import (
     read_stored_stream,
     record_entries,
 )
-from ovenflow.streaming.marts import covered_by, merged_mart
+from ovenflow.streaming.marts import MAX_BROADCAST_SALES, covered_by, merged_mart
 from ovenflow.streaming.runs import MAX_RUN_SECONDS, Claim, claim, record_history
 from ovenflow.streaming.writer import METRICS_SCHEMA, WriteStats, append_stream, rebuild
 
@@ -256,13 +256,14 @@ def _recorded(spark: SparkSession, metrics: str) -> tuple[int, int | None]:
     return int(rows or 0), at
 
 
-def _new_batches(spark: SparkSession, metrics: str, after: str) -> list[str]:
-    """Recorded batches of a streaming table behind ``after``, in order."""
+def _new_batches(spark: SparkSession, metrics: str, after: str) -> dict[str, int]:
+    """Recorded batches of a streaming table behind ``after``, in order, with their rows."""
     try:
         recorded = read_stored(spark, metrics, _schema_of(spark, METRICS_SCHEMA))
     except AnalysisException:  # nothing was written yet
-        return []
-    return sorted(row.batch for row in recorded.where(F.col("batch") > after).select("batch").distinct().collect())
+        return {}
+    kept = F.max(F.col("rows_checked") - F.col("rows_dropped")).alias("n")
+    return {row.batch: row.n for row in sorted(recorded.where(F.col("batch") > after).groupBy("batch").agg(kept).collect())}
 
 
 def refresh(
@@ -479,8 +480,8 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         pairs = f"{target.root}/_pairs/{name}/run-{run_id}"
         held.check()
         cluster = sum(CLUSTERING.get(key, ((), ())), ())
-        mart, folders = merged_mart(spark, gold.SALES_MARTS[name], sales, before, covered["pairs"] if covered else [], pairs, cluster)
-        inputs = {"generation": sales_entry["generation"], "batch": batches[-1] if batches else "", "pairs": folders, "sets": gold.SALES_MARTS[name].sets}
+        mart, folders = merged_mart(spark, gold.SALES_MARTS[name], sales, before, covered["pairs"] if covered else [], pairs, cluster, few=sum(batches.values()) <= MAX_BROADCAST_SALES)
+        inputs = {"generation": sales_entry["generation"], "batch": max(batches, default=""), "pairs": folders, "sets": gold.SALES_MARTS[name].sets}
         return rebuild_mart(key, mart, json.dumps(inputs), placed=bool(cluster))
 
     due = [name for name in gold.SALES_MARTS if ("gold", name) in wanted]

@@ -41,3 +41,18 @@ def test_clustered_daily_sales_are_shuffled_once(spark, sales):
     mart, _ = marts.merged_mart(spark, gold.SALES_MARTS[key[1]], sales, None, [], "unused", sum(CLUSTERING[key], ()))
     plan = mart._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning"]
+
+
+@pytest.mark.parametrize("name", ["top_customers", "franchise_performance", "sales_by_product"])
+def test_few_new_sales_shuffle_only_what_is_stored_about_them(spark, sales, name, monkeypatch):
+    """A delivery of one customer and sales without one leave the values of other customers where they are."""
+    mart, root = gold.SALES_MARTS[name], fresh_target(spark, "few").root
+    late = F.coalesce(F.col("customer_id") == 3, F.lit(True)) & (F.col("transaction_id") % 2 == 0)
+    stored, folders = marts.merged_mart(spark, mart, sales.where(~late), None, [], f"{root}/0")
+    picked = []
+    sharing = marts._sharing
+    monkeypatch.setattr(marts, "_sharing", lambda known, *rest: picked.append((known.count(), (near := sharing(known, *rest)).count())) or near)
+    merged, _ = marts.merged_mart(spark, mart, sales.where(late), stored.localCheckpoint(), folders, f"{root}/1", few=True)
+    whole = mart.of(sales)
+    assert sorted(map(str, merged.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+    assert picked and picked[0][1] < picked[0][0] / 4
