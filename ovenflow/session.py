@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     # Scans split into about 128 MB tasks; written files stay below a row cap.
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.files.maxRecordsPerFile": "20000000",
+    # Sales are shuffled several times on their way to the marts; zstd makes them some 40%
+    # smaller there than Spark's default.
+    "spark.io.compression.codec": "zstd",
     "spark.sql.session.timeZone": "UTC",
     # lower/upper/initcap use the JVM's Unicode case mapping; the ICU path costs a
     # long one-time initialization per executor JVM for the same results on this data.

@@ -1,6 +1,7 @@
 """What is shuffled with the sales on their way to silver."""
 
 from ovenflow.plans import silver
+from ovenflow.session import RECOMMENDED_CONF
 from ovenflow.streaming.refresh import bronze_schema
 
 
@@ -9,3 +10,7 @@ def test_sales_meet_their_customers_before_they_grow(spark):
     empty = {name: spark.createDataFrame([], bronze_schema(name)) for name in ("transactions", "customers")}
     shuffled = silver.sales_with_customers(empty["transactions"], silver.conform_customers(empty["customers"]))
     assert not [c for c in shuffled.columns if c.startswith(("transaction_year", "transaction_month", "transaction_day", "franchise_")) and c != "franchise_id"]
+
+
+def test_recommended_sessions_compress_what_they_shuffle_well():
+    assert RECOMMENDED_CONF["spark.io.compression.codec"] == "zstd"
