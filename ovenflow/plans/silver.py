@@ -147,7 +147,12 @@ def type_transactions(bronze: DataFrame) -> DataFrame:
 
 def sales_with_customers(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed sales with their customer's attributes: the part of silver sales that has to be shuffled."""
-    return type_transactions(bronze).join(customer_attributes(customers), "customer_id", "left")
+    return with_customers(type_transactions(bronze), customers)
+
+
+def with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Adds the customer attributes to typed sales."""
+    return sales.join(customer_attributes(customers), "customer_id", "left")
 
 
 def completed_sales(sales: DataFrame, franchises: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ from ovenflow.sources.tables import (
 )
 from ovenflow.streaming.marts import MAX_BROADCAST_SALES, covered_by, merged_mart
 from ovenflow.streaming.runs import MAX_RUN_SECONDS, Claim, claim, record_history
-from ovenflow.streaming.writer import METRICS_SCHEMA, WriteStats, append_stream, rebuild
+from ovenflow.streaming.writer import METRICS_SCHEMA, WriteStats, append_stream, rebuild, side_by_side
 
 TableKey = tuple[str, str]
 
@@ -117,6 +117,12 @@ CLUSTERING: dict[TableKey, tuple[tuple[str, ...], tuple[str, ...]]] = {
     ("gold", "daily_sales_by_franchise"): (gold.DAILY_CLUSTER_KEYS, gold.DAILY_CLUSTER_TIEBREAK),
 }
 
+# Columns whose values many sales share, as shuffled on the way to their clustered place.
+ALIKE: dict[TableKey, tuple[str, ...]] = {
+    ("bronze", "transactions"): ("product", "quantity", "paymentMethod"),
+    ("silver", "transactions"): ("product", "customer_country", "customer_gender", "quantity", "payment_method"),
+}
+
 log = logging.getLogger(__name__)
 
 # Files per micro-batch when draining a backlog: bounds the size of one batch job
@@ -384,7 +390,7 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
         keys, tiebreak = CLUSTERING.get(key, ((), ()))
         return append_stream(
             spark, stream, location=e["location"], checkpoint=e["checkpoint"], metrics_location=e["metrics"],
-            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak, before_write=held.check, complete=complete,
+            table_name=key[1], transform=transform, rules=rules, cluster_keys=keys, tiebreak=tiebreak, before_write=held.check, complete=complete, alike=ALIKE.get(key, ()),
         )
 
     def start_silver(bronze_name: str, name: str, transform, complete=None) -> tuple[StreamingQuery, WriteStats]:
@@ -417,7 +423,8 @@ def _run(spark, sources, target, rebuild_keys, scorer, max_files, wanted, held:
     # 3. the sales fact, joined to the dimensions as stored right now. Sales are shuffled for
     # their customers and their clustered place only; franchises come to the sales there.
     def enrich(batch: DataFrame) -> DataFrame:
-        return silver.sales_with_customers(batch, stored(("silver", "customers")))
+        sales = side_by_side(silver.type_transactions(batch), ("product", "quantity", "payment_method"))
+        return silver.with_customers(sales, stored(("silver", "customers")))
 
     def enrich_wholly(batch: DataFrame) -> DataFrame:
         return silver.project_transactions(batch, stored(("silver", "franchises")), stored(("silver", "customers")))

@@ -38,6 +38,14 @@ class WriteStats:
     batches: list[str] = field(default_factory=list)
 
 
+def side_by_side(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Orders each partition so that rows alike in ``columns`` are neighbours, which a shuffle then compresses better.
+
+    Spark leaves out an order that nothing above a join asks for. Counting the ordered rows keeps it.
+    """
+    return rows.sortWithinPartitions(*columns).observe(f"ordered_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("n")) if columns else rows
+
+
 def _observed_write(
     df: DataFrame,
     path: str,
@@ -48,18 +56,20 @@ def _observed_write(
     mode: str,
     complete: Callable[[DataFrame], DataFrame] | None = None,
     placed: bool = False,
+    alike: Sequence[str] = (),
 ) -> dict:
     """Write ``df`` to ``path`` with drop rules applied, observing checks on the way.
 
     ``complete`` adds columns once the rows are in their clustered place, so that these are
     not shuffled; it must leave the rows where they are. ``placed`` rows are there already.
+    Many rows have equal values in the ``alike`` columns, so they are shuffled side by side.
 
     The observation sits after the range repartition: sampling the range bounds
     re-reads the input, and counting before it would count rows twice.
     """
     out = df
     if cluster_keys and not placed:
-        out = out.repartitionByRange(*[F.col(c) for c in cluster_keys + tiebreak])
+        out = side_by_side(out, alike).repartitionByRange(*[F.col(c) for c in cluster_keys + tiebreak])
     if complete:
         out = complete(out)
     observation = Observation(f"{table_name}_{uuid.uuid4().hex}")
@@ -101,6 +111,7 @@ def append_stream(
     query_name: str | None = None,
     before_write: Callable[[], None] = lambda: None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
+    alike: Sequence[str] = (),
 ):
     """Start draining ``stream`` into ``location``; returns (query, stats).
 
@@ -108,6 +119,7 @@ def append_stream(
     or more micro-batches, then the query stops. Call ``query.awaitTermination()``.
     ``before_write`` is called ahead of each batch; if it raises, the query ends.
     ``complete`` adds columns to the transformed rows after they were clustered.
+    ``alike`` names columns whose values many rows share; it only saves space on the way.
     """
     stats = WriteStats()
 
@@ -116,7 +128,7 @@ def append_stream(
         tag = f"batch-{epoch_id:012d}"
         rows = transform(batch) if transform else batch
         observed = _observed_write(
-            rows, f"{location}/{tag}", table_name, rules, cluster_keys, tiebreak, "overwrite", complete
+            rows, f"{location}/{tag}", table_name, rules, cluster_keys, tiebreak, "overwrite", complete, alike=alike
         )
         _store_metrics(spark, f"{metrics_location}/{tag}", _metric_rows(tag, table_name, rules, observed))
         checked = int(observed.get("rows_checked") or 0)
